@@ -10,9 +10,12 @@ def exact_path_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 
     The file stream source only lists folders; a glob lets it also follow a
-    table stored as a single file, and still works for a folder.
+    table stored as a single file, and still works for a folder.  A path
+    that already holds glob characters is returned unchanged.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
