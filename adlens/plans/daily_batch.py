@@ -136,15 +136,14 @@ def load_all_days(
     """
     detail = log_etl(raw_log, rule_lines).withColumn("batch_date", F.col("dt"))
     _overwrite_days(spark, f"{database}.ods", detail)
-    tables = ["ods"]
-    if with_reports:
-        stored = spark.table(f"{database}.ods")
-        for table, rows in _reports(stored, by_day=True).items():
-            _overwrite_days(spark, f"{database}.{table}", rows)
-            tables.append(table)
-    days = [r["batch_date"] for r in spark.table(f"{database}.ods").select("batch_date").distinct().collect()]
-    for table in tables:
-        for day in days:
+    if not with_reports:
+        return
+    stored = spark.table(f"{database}.ods")
+    built = {r["batch_date"] for r in stored_batches(spark, database, ["ods"]).collect()}
+    for table, rows in _reports(stored, by_day=True).items():
+        _overwrite_days(spark, f"{database}.{table}", rows)
+        present = {r["batch_date"] for r in stored_batches(spark, database, [table]).collect()}
+        for day in sorted(built - present):
             spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS PARTITION (batch_date = '{day}')")
 
 

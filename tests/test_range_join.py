@@ -62,3 +62,12 @@ def test_matches_brute_force(spark, spans, values):
     points = list(enumerate(values))
     _, got = _run(spark, points, ranges, "left", bin_bits=12)
     assert got == _brute(points, ranges, "left")
+
+
+def test_hot_point_with_shuffled_fallback(spark):
+    # A third of the points share one address; the rule side is forced onto the shuffle path.
+    hot = 3_000_000
+    points = [(i, hot if i % 3 == 0 else (i * 7919) % 5_000_000) for i in range(3000)]
+    ranges = [(1, 2_900_000, 3_100_000), (2, 3_000_000, 3_000_000), (3, 0, 1_000_000), (4, 4_000_000, 4_500_000)]
+    _, got = _run(spark, points, ranges, "left", max_broadcast_rows=0)
+    assert got == _brute(points, ranges, "left")
