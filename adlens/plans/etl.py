@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ip import ipv4_to_long
+from adlens.operators.lookup import one_row_per_key
 from adlens.operators.range_join import range_join
 from adlens.schemas import ODS_COLUMNS
 from adlens.sources.files import read_table
@@ -84,3 +85,37 @@ ods AS (
   SELECT ev.*, r.province AS provincename, r.city AS cityname, r.isp AS isp
   FROM ev LEFT JOIN rules r ON ev.ip_long BETWEEN r.start_ip AND r.end_ip
 )"""
+
+
+# Leading columns of the ordering that picks the surviving event of an
+# address: the latest event time, then session id and geography.
+ADDRESS_SURVIVOR_ORDER = ["requestdate", "sessionid", "provincename", "cityname", "isp"]
+
+
+def one_event_per_address(detail: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Detail rows reduced to one per address, the largest by ``order`` surviving.
+
+    This is the detail table keyed on ``ip`` alone; rows without an address
+    cannot be keyed and are dropped.  The remaining columns extend ``order``,
+    so the survivor never depends on the order rows arrive in.  The reduction
+    is a ``max_by`` aggregation, so an address carrying a tenth of all events
+    is combined per partition before the shuffle.
+    """
+    lead = list(order or ADDRESS_SURVIVOR_ORDER)
+    by = lead + [c for c in detail.columns if c not in lead and c != "ip"]
+    keyed = detail.where(F.col("ip").isNotNull())
+    return one_row_per_key(keyed, ["ip"], by, largest=True)
+
+
+def ods_one_per_address(spark: SparkSession, data_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """One day's detail rows keyed on the address: the latest event of each address."""
+    return one_event_per_address(detail_rows(spark, data_dir, batch_date))
+
+
+ODS_ONE_PER_ADDRESS_SQL = f"""WITH {ODS_SQL_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY {", ".join(
+      f"{c} DESC NULLS LAST" for c in ADDRESS_SURVIVOR_ORDER
+      + [c for c in ODS_COLUMNS + ["dt"] if c not in ADDRESS_SURVIVOR_ORDER and c != "ip"])}) AS rn
+  FROM ods WHERE dt = '{DEFAULT_BATCH_DATE}' AND ip IS NOT NULL)
+SELECT {", ".join(ODS_COLUMNS)}, dt FROM ranked WHERE rn = 1"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import ad_reports, daily_batch, keyed_jobs, log_stats, org, people, postal, words
+from adlens.plans import ad_reports, daily_batch, etl, keyed_jobs, log_stats, org, people, postal, words
 from adlens.streaming import jobs as streaming_jobs
 from tests.oracle import assert_same_rows
 
@@ -38,6 +38,7 @@ JOBS = [
     (daily_batch, "daily_ad_batch"), (daily_batch, "batch_rerun"), (daily_batch, "batch_purge"),
     (streaming_jobs, "stream_word_count"), (streaming_jobs, "stream_daily_uv"),
     (streaming_jobs, "stream_area_funnel"),
+    (etl, "ods_one_per_address"),
 ]
 
 
