@@ -5,7 +5,8 @@ Reading them back, each row's position is the number of rows in earlier
 files (and earlier splits of its own file) plus its place within its split.
 Splits are summarised to one row each, their offsets are a running sum over
 that small summary, and rows get their position by a join to it, so no step
-gathers the rows themselves into one task.
+gathers the rows themselves into one task.  The summary is checkpointed, so
+the data is scanned once to build it and once to number the rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.session import checkpoint_root
+
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
@@ -32,10 +35,15 @@ def with_file_position(df: DataFrame, pos_col: str = "pos") -> DataFrame:
         F.min("__row_id").alias("__first_id"), F.count(F.lit(1)).alias("__rows")
     )
     order = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(order), F.lit(0)))
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
+    checkpoint_root(df.sparkSession)
+    offsets = (
+        splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(order), F.lit(0)))
+        .select("__file", "__block", "__first_id", "__offset")
+        .checkpoint(eager=True)
+    )
+    if offsets.count() <= _MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets.select("__file", "__block", "__first_id", "__offset"), ["__file", "__block"])
+    joined = tagged.join(offsets, ["__file", "__block"])
     position = F.col("__offset") + (F.col("__row_id") - F.col("__first_id")) + 1
     return joined.withColumn(pos_col, position.cast("long")).drop(
         "__file", "__block", "__row_id", "__first_id", "__offset"

@@ -19,7 +19,7 @@ from adlens.plans.words import WORD_COUNT_SQL
 from adlens.plans.log_stats import event_day, event_time
 from adlens.session import scratch_dir
 from adlens.sources.files import read_table, table_path
-from adlens.streaming.runner import run_append, run_complete, stream_parquet
+from adlens.streaming.runner import appended_rows, latest_per_key, run_append, run_updates, stream_parquet
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
@@ -76,30 +76,30 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts after streaming all word lines."""
     output = scratch_dir(spark, "stream_word_count")
-    run_complete(word_count_stream(_stream_of(spark, data_dir, "word_line")), output, f"{output}_checkpoint")
-    return spark.read.parquet(output)
+    run_updates(word_count_stream(_stream_of(spark, data_dir, "word_line")), output, f"{output}_checkpoint")
+    return latest_per_key(spark, output, ["word"])
 
 
 def stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique visitors per day after streaming the whole log."""
     output = scratch_dir(spark, "stream_daily_uv")
-    run_complete(daily_uv_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
-    return spark.read.parquet(output)
+    run_updates(daily_uv_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
+    return latest_per_key(spark, output, ["day"])
 
 
 def stream_area_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area funnel per day after streaming the whole log."""
     output = scratch_dir(spark, "stream_area_funnel")
     stream = area_funnel_stream(_stream_of(spark, data_dir, "ad_log"), read_table(spark, data_dir, "ip_rule_line"))
-    run_complete(stream, output, f"{output}_checkpoint")
-    return spark.read.parquet(output)
+    run_updates(stream, output, f"{output}_checkpoint")
+    return latest_per_key(spark, output, ["dt", "provincename", "cityname"])
 
 
 def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hourly windows emitted while streaming the whole log."""
     output = scratch_dir(spark, "stream_hourly_counts")
     run_append(hourly_counts_watermarked_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
-    return spark.read.parquet(output).drop("batch_id")
+    return appended_rows(spark, output)
 
 
 STREAM_DAILY_UV_SQL = "SELECT substr(requestdate, 1, 10) AS day, count(DISTINCT userid) AS uv FROM ad_log GROUP BY 1"

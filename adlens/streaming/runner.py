@@ -1,10 +1,23 @@
-"""Stream sources and sinks shared by the streaming jobs."""
+"""Stream sources and sinks shared by the streaming jobs.
+
+Aggregating streams run in update mode: each micro-batch writes only the
+keys whose aggregate changed, into its own ``batch_id`` folder.  A replayed
+batch overwrites its own folder, so output is exactly-once, and a reader
+takes each key's row from the highest batch.  Output grows with the changes,
+not with the number of keys times the number of triggers.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from adlens.operators.lookup import one_row_per_key
+
+BATCH_COLUMN = "batch_id"
+
 
 def exact_path_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
@@ -19,7 +32,9 @@ def exact_path_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read a Parquet table or landing folder as a stream with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -27,18 +42,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
     return reader.parquet(exact_path_glob(path))
 
 
-def run_complete(result: DataFrame, output_path: str, checkpoint: str) -> None:
-    """Run an aggregating stream over everything available, then stop.
-
-    Each micro-batch overwrites ``output_path`` with the full current
-    aggregate, so replaying a batch after a failure is harmless.
-    """
-
+def _run(result: DataFrame, output_path: str, checkpoint: str, mode: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
 
     query = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -47,21 +56,22 @@ def run_complete(result: DataFrame, output_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_updates(result: DataFrame, output_path: str, checkpoint: str) -> None:
+    """Run an aggregating stream over everything available, then stop (update mode)."""
+    _run(result, output_path, checkpoint, "update")
+
+
 def run_append(result: DataFrame, output_path: str, checkpoint: str) -> None:
-    """Run a stream in append mode over everything available, then stop.
+    """Run a stream in append mode over everything available, then stop."""
+    _run(result, output_path, checkpoint, "append")
 
-    Each micro-batch is written to its own ``batch_id`` folder with
-    overwrite, so a replayed batch replaces its earlier attempt.
-    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+def latest_per_key(spark: SparkSession, output_path: str, keys: Sequence[str]) -> DataFrame:
+    """Current aggregate of an update-mode output: each key's row from its highest batch."""
+    rows = spark.read.parquet(output_path)
+    return one_row_per_key(rows, keys, [BATCH_COLUMN], largest=True).drop(BATCH_COLUMN)
 
-    query = (
-        result.writeStream.outputMode("append")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+def appended_rows(spark: SparkSession, output_path: str) -> DataFrame:
+    """All rows of an append-mode output."""
+    return spark.read.parquet(output_path).drop(BATCH_COLUMN)

@@ -7,12 +7,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.operators.funnel import funnel
 from adlens.operators.ordering import with_file_position
 from adlens.plans import daily_batch, log_stats, postal, words
+from adlens.plans.etl import log_etl
 from adlens.session import scratch_database, scratch_dir
 from adlens.sources.files import read_table
 from adlens.streaming import jobs as streaming_jobs
-from adlens.streaming.runner import run_complete, stream_parquet
+from adlens.streaming.runner import latest_per_key, run_updates, stream_parquet
 from tests.oracle import duckdb_rows
 
 
@@ -98,12 +100,39 @@ def test_stream_restart_counts_each_line_once(spark, data_root):
     output = scratch_dir(spark, "restart_out")
     checkpoint = f"{output}_checkpoint"
     schema = lines.schema
-    run_complete(streaming_jobs.word_count_stream(stream_parquet(spark, landing + "/*", schema)), output, checkpoint)
-    once = {r["word"]: r["count"] for r in spark.read.parquet(output).collect()}
+    def run_and_read():
+        run_updates(streaming_jobs.word_count_stream(stream_parquet(spark, landing + "/*", schema)), output, checkpoint)
+        return {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"]).collect()}
+
+    once = run_and_read()
     # A restart with no new input changes nothing; new input is added once.
-    run_complete(streaming_jobs.word_count_stream(stream_parquet(spark, landing + "/*", schema)), output, checkpoint)
-    assert {r["word"]: r["count"] for r in spark.read.parquet(output).collect()} == once
+    assert run_and_read() == once
     lines.write.parquet(f"{landing}/part2_{uuid.uuid4().hex[:6]}")
-    run_complete(streaming_jobs.word_count_stream(stream_parquet(spark, landing + "/*", schema)), output, checkpoint)
-    twice = {r["word"]: r["count"] for r in spark.read.parquet(output).collect()}
+    twice = run_and_read()
     assert twice == {w: 2 * c for w, c in once.items()}
+
+
+def test_streams_over_many_micro_batches_equal_batch_results(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    log = read_table(spark, data_dir, "ad_log")
+    landing = scratch_dir(spark, "landing_log")
+    # Four files in no particular day order, one per trigger, so rows of a day arrive late.
+    for i, part in enumerate(log.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7)):
+        part.write.parquet(f"{landing}/part{i}")
+    source = stream_parquet(spark, landing + "/*", log.schema, max_files_per_trigger=1)
+    output = scratch_dir(spark, "uv_out")
+    run_updates(streaming_jobs.daily_uv_stream(source), output, f"{output}_checkpoint")
+    assert spark.read.parquet(output).select("batch_id").distinct().count() > 1
+    streamed = {r["day"]: r["uv"] for r in latest_per_key(spark, output, ["day"]).collect()}
+    assert streamed == {r["day"]: r["uv"] for r in log_stats.daily_uv(spark, data_dir).collect()}
+
+    rules = read_table(spark, data_dir, "ip_rule_line")
+    source = stream_parquet(spark, landing + "/*", log.schema, max_files_per_trigger=1)
+    output = scratch_dir(spark, "funnel_out")
+    run_updates(streaming_jobs.area_funnel_stream(source, rules), output, f"{output}_checkpoint")
+    keys = ["dt", "provincename", "cityname"]
+    streamed = latest_per_key(spark, output, keys)
+    expected = funnel(log_etl(log, rules), keys)
+    rounded = [F.round(c, 6).alias(c) if c.startswith("ad_co") else F.col(c) for c in expected.columns]
+    assert streamed.select(*rounded).exceptAll(expected.select(*rounded)).count() == 0
+    assert expected.select(*rounded).exceptAll(streamed.select(*rounded)).count() == 0
