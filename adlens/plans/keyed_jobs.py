@@ -82,14 +82,20 @@ def keyed_table_replace(spark: SparkSession, data_dir: str, batch_date: str = DE
 KEYED_TABLE_CREATE_SQL = "SELECT word, cnt FROM word_cnt"
 KEYED_TABLE_RENAME_SQL = KEYED_TABLE_CREATE_SQL
 
-KEYED_INSERT_NEW_SQL = """
+# The batch row of each word with the smallest (first) or largest (latest) batch_seq,
+# NULL counts included.
+_FIRST_SQL = """SELECT word, cnt FROM (
+  SELECT word, cnt, row_number() OVER (PARTITION BY word ORDER BY batch_seq) AS rn
+  FROM word_cnt_batch WHERE word IS NOT NULL) WHERE rn = 1"""
+
+_LATEST_SQL = """SELECT word, cnt FROM (
+  SELECT word, cnt, row_number() OVER (PARTITION BY word ORDER BY batch_seq DESC) AS rn
+  FROM word_cnt_batch WHERE word IS NOT NULL) WHERE rn = 1"""
+
+KEYED_INSERT_NEW_SQL = f"""
 SELECT word, cnt FROM word_cnt
 UNION ALL
-SELECT word, arg_min(cnt, batch_seq) FROM word_cnt_batch b
-WHERE word IS NOT NULL AND NOT EXISTS (SELECT 1 FROM word_cnt w WHERE w.word = b.word)
-GROUP BY word"""
-
-_LATEST_SQL = "SELECT word, arg_max(cnt, batch_seq) AS cnt FROM word_cnt_batch WHERE word IS NOT NULL GROUP BY word"
+SELECT word, cnt FROM ({_FIRST_SQL}) b WHERE NOT EXISTS (SELECT 1 FROM word_cnt w WHERE w.word = b.word)"""
 
 KEYED_UPDATE_EXISTING_SQL = f"""
 SELECT w.word, CASE WHEN l.word IS NOT NULL THEN l.cnt ELSE w.cnt END AS cnt

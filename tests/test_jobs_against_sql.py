@@ -1,7 +1,7 @@
 """Every job with a SQL statement of its result, compared with DuckDB on the stored tables.
 
-Runs on sf0.01 and on the small table set with NULLs, repeated rows and
-repeated keys.
+Runs on sf0.01, sf0.1 and on the small table set with NULLs, repeated rows
+and repeated keys.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize(("module", "name"), JOBS, ids=[name for _, name in JOBS])
 def test_job_matches_sql(spark, data_root, dataset, module, name):
     data_dir = f"{data_root}/{dataset}"
