@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.schemas import REPORT_MEASURES
+from adlens.schemas import FUNNEL_MEASURES, REPORT_MEASURES
 
 
 def _c(name: str) -> Column:
@@ -80,3 +80,13 @@ def funnel_report(raw_funnel: DataFrame, keys: Sequence[str]) -> DataFrame:
         "ad_click_rate": F.try_divide(_c("ad_click_cnt").cast("double"), _c("ad_display_cnt")),
     }
     return kept.select(*keys, *[rates[m].alias(m) if m in rates else _c(m) for m in REPORT_MEASURES])
+
+
+def rollup_funnel(fine: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Raw funnel at coarser ``keys`` from a raw funnel computed at a finer grain.
+
+    Counts add up exactly.  A spend sum is NULL only when all its finer sums
+    are NULL, which is when every qualifying row had a NULL price, so the
+    result equals ``funnel`` over the original rows.
+    """
+    return fine.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in FUNNEL_MEASURES])

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.funnel import funnel, funnel_report
+from adlens.operators.funnel import funnel_measures, funnel_report, rollup_funnel
 from adlens.plans.ad_reports import (
     APP_KEYS,
     APP_REPORT_SQL,
@@ -27,7 +27,7 @@ from adlens.plans.ad_reports import (
     PROVINCE_CITY_COUNTS_SQL,
 )
 from adlens.plans.etl import DEFAULT_BATCH_DATE, ODS_SQL_CTE, log_etl
-from adlens.session import scratch_database
+from adlens.session import checkpoint_root, scratch_database
 from adlens.sources.files import read_table
 
 BATCH_TABLES = ("ods", "province_city_stat", "area_stat", "app_stat")
@@ -45,11 +45,22 @@ def validate_batch_date(batch_date: str) -> str:
 
 
 def _reports(detail: DataFrame, by_day: bool) -> dict[str, DataFrame]:
+    """The three reports, rolled up from one aggregation of the detail rows.
+
+    The detail rows are scanned and shuffled once, at the (province, city,
+    app) grain; that aggregate is checkpointed, and each report is a small
+    roll-up of it.
+    """
     day = ["batch_date"] if by_day else []
+    fine = (
+        detail.groupBy(*day, *AREA_KEYS, *APP_KEYS)
+        .agg(F.count(F.lit(1)).alias("cnt"), *funnel_measures())
+        .checkpoint(eager=True)
+    )
     return {
-        "province_city_stat": detail.groupBy(*day, *AREA_KEYS).agg(F.count(F.lit(1)).alias("cnt")),
-        "area_stat": funnel_report(funnel(detail, [*day, *AREA_KEYS]), [*day, *AREA_KEYS]),
-        "app_stat": funnel_report(funnel(detail, [*day, *APP_KEYS]), [*day, *APP_KEYS]),
+        "province_city_stat": fine.groupBy(*day, *AREA_KEYS).agg(F.sum("cnt").alias("cnt")),
+        "area_stat": funnel_report(rollup_funnel(fine, [*day, *AREA_KEYS]), [*day, *AREA_KEYS]),
+        "app_stat": funnel_report(rollup_funnel(fine, [*day, *APP_KEYS]), [*day, *APP_KEYS]),
     }
 
 
@@ -115,6 +126,7 @@ def run_daily_batch(
     The date is validated before anything is written.
     """
     validate_batch_date(batch_date)
+    checkpoint_root(spark)
     store_detail_day(spark, database, raw_log, rule_lines, batch_date)
     detail = stored_day(spark, database, "ods", batch_date).drop("batch_date")
     for table, rows in _reports(detail, by_day=False).items():
@@ -138,6 +150,7 @@ def load_all_days(
     _overwrite_days(spark, f"{database}.ods", detail)
     if not with_reports:
         return
+    checkpoint_root(spark)
     stored = spark.table(f"{database}.ods")
     built = {r["batch_date"] for r in stored_batches(spark, database, ["ods"]).collect()}
     for table, rows in _reports(stored, by_day=True).items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.funnel import funnel
 from adlens.operators.ordering import with_file_position
-from adlens.plans import daily_batch, log_stats, postal, words
+from adlens.plans import ad_reports, daily_batch, log_stats, postal, words
 from adlens.plans.etl import log_etl
 from adlens.session import scratch_database, scratch_dir
 from adlens.sources.files import read_table
@@ -136,3 +136,23 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, data_root):
     rounded = [F.round(c, 6).alias(c) if c.startswith("ad_co") else F.col(c) for c in expected.columns]
     assert streamed.select(*rounded).exceptAll(expected.select(*rounded)).count() == 0
     assert expected.select(*rounded).exceptAll(streamed.select(*rounded)).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stored_reports_equal_direct_reports(spark, data_root, dataset):
+    data_dir = f"{data_root}/{dataset}"
+    database = scratch_database(spark, "reports_test")
+    daily_batch.run_daily_batch(
+        spark, database, read_table(spark, data_dir, "ad_log"), read_table(spark, data_dir, "ip_rule_line"), "20260301"
+    )
+    pairs = [
+        ("province_city_stat", ad_reports.province_city_counts),
+        ("area_stat", ad_reports.area_report),
+        ("app_stat", ad_reports.app_report),
+    ]
+    for table, job in pairs:
+        stored = daily_batch.stored_day(spark, database, table, "20260301").drop("batch_date")
+        direct = job(spark, data_dir)
+        cols = [F.round(c, 6).alias(c) if dict(direct.dtypes)[c] == "double" else F.col(c) for c in direct.columns]
+        assert stored.select(*cols).exceptAll(direct.select(*cols)).count() == 0, table
+        assert direct.select(*cols).exceptAll(stored.select(*cols)).count() == 0, table
