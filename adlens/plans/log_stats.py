@@ -30,17 +30,30 @@ def event_day(requestdate: Column) -> Column:
     return F.substring(requestdate, 1, 10)
 
 
+def _field(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
+
+
 def event_date(requestdate: Column) -> Column:
     """The event day as a DATE when it reads ``yyyy-MM-dd`` as a real date, else NULL."""
     text = event_day(requestdate)
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    day = F.try_make_timestamp_ntz(_field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2),
+                                   F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(_DATE_TEXT), day.cast("date"))
 
 
 def event_time(requestdate: Column) -> Column:
-    """The event time when it is a real ``yyyy-MM-dd HH:mm:ss`` date-time, else NULL."""
-    return F.when(
-        requestdate.rlike(_DATETIME_TEXT), F.try_to_timestamp(requestdate, F.lit("yyyy-MM-dd HH:mm:ss"))
+    """The event time, without time zone, when it is a real ``yyyy-MM-dd HH:mm:ss`` date-time, else NULL.
+
+    Built from its fields, so no session time zone (or its daylight-saving
+    gaps) takes part; a second of 60 is not a real time.
+    """
+    text = requestdate
+    second = _field(text, 18, 2)
+    stamp = F.try_make_timestamp_ntz(
+        _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2), _field(text, 12, 2), _field(text, 15, 2), second
     )
+    return F.when(text.rlike(_DATETIME_TEXT) & (second <= 59), stamp)
 
 
 def daily_pv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +154,7 @@ def app_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per one-hour tumbling window of event time and request mode."""
     log = read_table(spark, data_dir, "ad_log")
-    timed = log.select(event_time(F.col("requestdate")).cast("timestamp_ntz").alias("ts"), "requestmode")
+    timed = log.select(event_time(F.col("requestdate")).alias("ts"), "requestmode")
     return (
         timed.where(F.col("ts").isNotNull())
         .groupBy(F.window("ts", "1 hour").start.alias("window_start"), "requestmode")

@@ -8,7 +8,7 @@ with the same checkpoint and output folders picks up only new input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.funnel import funnel_measures
@@ -48,21 +48,40 @@ def area_funnel_stream(log: DataFrame, rule_lines: DataFrame) -> DataFrame:
     return detail.groupBy("dt", "provincename", "cityname").agg(*funnel_measures())
 
 
+def _wall_clock_as_utc(ts: Column) -> Column:
+    """A TIMESTAMP instant for a zone-less time, reading its wall clock as UTC.
+
+    Watermarks need an instant; reading the wall clock in a fixed zone keeps
+    every hour exactly one hour long whatever the session time zone.
+    """
+    return F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC")
+    )
+
+
 def hourly_counts_watermarked_stream(log: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Events per closed one-hour window and request mode.
 
     A window is emitted once the watermark (latest event time seen minus
     ``lateness``) passes its end; rows older than the watermark are dropped.
+    Window bounds are reported as zone-less times, like the event times.
     """
-    timed = log.select(event_time(F.col("requestdate")).alias("ts"), "requestmode").where(F.col("ts").isNotNull())
+    timed = (
+        log.select(event_time(F.col("requestdate")).alias("local_ts"), "requestmode")
+        .where(F.col("local_ts").isNotNull())
+        .withColumn("ts", _wall_clock_as_utc(F.col("local_ts")))
+    )
     counts = (
         timed.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour"), "requestmode")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.max(F.date_trunc("hour", F.col("local_ts"))).alias("window_start"),
+        )
     )
     return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "requestmode",
         "events",
     )
