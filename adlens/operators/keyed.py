@@ -6,6 +6,9 @@ aggregation (combined on the map side, so a hot key never lands whole on one
 task), joined to the table on the key, and the result is staged, validated
 and only then written over the table.  Pure inserts are appended.
 
+The batch side of each join is broadcast after its rows are counted below a
+limit, so the table is joined where it lies and never shuffled by key.
+
 A failure before the final overwrite leaves the table untouched.  The final
 overwrite itself is one Spark write; it assumes a single writer per table.
 """
@@ -19,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.lookup import one_row_per_key
+from adlens.operators.lookup import broadcast_if_small, one_row_per_key
 
 DEFAULT_BUCKETS = 3
 
@@ -49,7 +52,9 @@ def check_keys(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()
         "reason", F.when(null_key, "null_key").when(null_value, "null_value")
     )
     candidates = tagged.where(F.col("reason").isNull()).drop("reason")
-    repeated = candidates.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(*key)
+    repeated = broadcast_if_small(
+        candidates.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(*key)
+    )
     good = candidates.join(repeated, key, "left_anti")
     duplicates = candidates.join(repeated, key, "left_semi").withColumn("reason", F.lit("duplicate_key"))
     rejects = tagged.where(F.col("reason").isNotNull()).unionByName(duplicates)
@@ -119,7 +124,8 @@ def insert_new(
     """
     first = _latest_per_key(batch, key, order, largest=False)
     columns = spark.table(name).columns
-    fresh = first.join(spark.table(name).select(*key), list(key), "left_anti").select(*columns)
+    existing = spark.table(name).select(*key).join(broadcast_if_small(first.select(*key)), list(key), "left_semi")
+    fresh = first.join(existing, list(key), "left_anti").select(*columns)
     staging = _staging_name(name)
     fresh.write.saveAsTable(staging)
     spark.table(staging).write.insertInto(name)
@@ -141,7 +147,7 @@ def update_existing(
     table = spark.table(name)
     values = [c for c in table.columns if c not in key]
     incoming = latest.select(*key, F.lit(True).alias("__hit"), *[F.col(c).alias(f"__new_{c}") for c in values])
-    merged = table.join(incoming, list(key), "left").select(
+    merged = table.join(broadcast_if_small(incoming), list(key), "left").select(
         *[
             F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
             for c in table.columns
@@ -162,7 +168,7 @@ def upsert(
     latest = _latest_per_key(batch, key, order, largest=True)
     table = spark.table(name)
     incoming = latest.select(*table.columns)
-    kept = table.join(incoming.select(*key), list(key), "left_anti")
+    kept = table.join(broadcast_if_small(incoming.select(*key)), list(key), "left_anti")
     replace_contents(spark, name, kept.unionByName(incoming), key, buckets=buckets)
 
 

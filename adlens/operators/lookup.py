@@ -25,6 +25,17 @@ def one_row_per_key(
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def broadcast_if_small(df: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its counted rows stay within the limit, else unchanged.
+
+    Used for the right side of a join whose left side is large, so that the
+    large side is joined where it lies instead of being shuffled by key.
+    """
+    if df.count() <= max_broadcast_rows:
+        return F.broadcast(df)
+    return df
+
+
 def broadcast_lookup(
     large: DataFrame,
     small: DataFrame,
@@ -37,6 +48,4 @@ def broadcast_lookup(
     ``small`` is counted first; above ``max_broadcast_rows`` the join is left
     to a shuffle, where adaptive execution deals with skewed keys.
     """
-    if small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return large.join(small, list(keys), how)
+    return large.join(broadcast_if_small(small, max_broadcast_rows), list(keys), how)
