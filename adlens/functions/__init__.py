@@ -7,6 +7,7 @@ JVM and need no Python worker.
 from adlens.functions.ip import ipv4_to_long, is_dotted_quad
 from adlens.functions.text import (
     field_at,
+    int32_or_fail,
     int32_or_null,
     is_int32_text,
     split_tokens,
@@ -16,6 +17,7 @@ from adlens.functions.text import (
 
 __all__ = [
     "field_at",
+    "int32_or_fail",
     "int32_or_null",
     "ipv4_to_long",
     "is_dotted_quad",

@@ -71,3 +71,17 @@ def int32_or_null(text: Column | str) -> Column:
     """Parse a signed 32-bit decimal integer; anything else gives NULL, never an error."""
     text = _col(text)
     return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
+
+
+def int32_or_fail(text: Column | str) -> Column:
+    """Parse a signed 32-bit decimal integer, failing the query on any other non-NULL text.
+
+    The strict counterpart of ``int32_or_null``, for inputs that must be clean;
+    the error names the offending value.  NULL stays NULL.
+    """
+    text = _col(text)
+    return (
+        F.when(text.isNull(), F.lit(None).cast("int"))
+        .when(is_int32_text(text), text.try_cast("int"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a 32-bit integer: "), text)).cast("int"))
+    )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import ipaddress
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from adlens.functions import int32_or_null, ipv4_to_long, is_dotted_quad, split_tokens, token_count, trim_control
+from adlens.functions import int32_or_fail, int32_or_null, ipv4_to_long, is_dotted_quad, split_tokens, token_count, trim_control
 
 
 def _one_column(spark, values, expr, dtype="string"):
@@ -52,3 +54,9 @@ def test_trim_and_int_parse(spark):
     assert _one_column(spark, ["\t 12 \n", "x", None], trim_control) == ["12", "x", None]
     values = ["42", "-7", "+3", "2147483647", "2147483648", "-2147483648", "4x", "", " 5", None]
     assert _one_column(spark, values, int32_or_null) == [42, -7, 3, 2147483647, None, -2147483648, None, None, None, None]
+
+
+def test_strict_int_parse_fails_on_bad_text(spark):
+    assert _one_column(spark, ["7", "-2147483648", None], int32_or_fail) == [7, -2147483648, None]
+    with pytest.raises(Exception, match="not a 32-bit integer: 4x"):
+        _one_column(spark, ["1", "4x"], int32_or_fail)
