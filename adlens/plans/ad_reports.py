@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ip import ipv4_to_long
 from adlens.operators.funnel import funnel, funnel_report, spend_measures
+from adlens.operators.partitioning import spread_if_underpartitioned
 from adlens.operators.range_join import range_join
 from adlens.operators.ranking import top_k, top_n_per_group
-from adlens.session import scratch_dir
 from adlens.plans.etl import DEFAULT_BATCH_DATE, IP_LONG_SQL_EXPR, IP_RULES_SQL, ODS_SQL_CTE, detail_rows
+from adlens.session import scratch_dir
 from adlens.sources.files import read_table
 from adlens.sources.parsers import parse_ip_rules
 
@@ -116,7 +117,7 @@ def ip_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _geo_lookup(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    events = read_table(spark, data_dir, "ad_log").select(
+    events = spread_if_underpartitioned(read_table(spark, data_dir, "ad_log")).select(
         "sessionid", "dt", "ip", ipv4_to_long(F.col("ip")).alias("ip_long")
     )
     rules = parse_ip_rules(read_table(spark, data_dir, "ip_rule_line")).rows

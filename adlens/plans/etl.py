@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ip import ipv4_to_long
 from adlens.operators.lookup import one_row_per_key
+from adlens.operators.partitioning import spread_if_underpartitioned
 from adlens.operators.range_join import range_join
 from adlens.schemas import ODS_COLUMNS
 from adlens.sources.files import read_table
@@ -39,7 +40,7 @@ def log_etl(raw_log: DataFrame, rule_lines: DataFrame, how: str = "left") -> Dat
 
     ``how='inner'`` drops events that match no rule.
     """
-    events = raw_log.withColumn("__ip_long", ipv4_to_long(F.col("ip")))
+    events = spread_if_underpartitioned(raw_log).withColumn("__ip_long", ipv4_to_long(F.col("ip")))
     joined = range_join(events, geo_rules(rule_lines), "__ip_long", how=how)
     extra = ["dt"] if "dt" in raw_log.columns else []
     return joined.select(*ODS_COLUMNS, *extra)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import token_count
 from adlens.functions.sql_functions import register_item_count
+from adlens.operators.partitioning import spread_if_underpartitioned
 from adlens.plans import ad_reports, org
 from adlens.session import scratch_dir
 from adlens.sources.jdbc import JdbcConnection, read_jdbc, write_jdbc_new
@@ -54,3 +55,15 @@ def test_batch_jobs_run_no_python(spark, data_root):
     for job in (ad_reports.area_report, ad_reports.app_report, ad_reports.unmatched_ip_report):
         plan = _plan(job(spark, f"{data_root}/sf0.01"))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_spreading_only_underpartitioned_batch_inputs(spark):
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, 1, 1)
+    spread = spread_if_underpartitioned(narrow)
+    assert spread.rdd.getNumPartitions() == target
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, 1, target)
+    assert spread_if_underpartitioned(wide) is wide
+    stream = spark.readStream.format("rate").load()
+    assert spread_if_underpartitioned(stream) is stream
