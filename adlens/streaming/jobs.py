@@ -28,14 +28,23 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 
 
 def daily_uv_stream(log: DataFrame) -> DataFrame:
-    """Running exact unique visitors per event day.
+    """Running (day, user) pairs of the log, with their event counts.
 
-    (day, user) pairs are deduplicated in the state store, so a late row
-    still counts for its own day and a repeated row counts once; a day seen
-    only without user ids shows 0.
+    A streaming aggregation: each micro-batch is combined per task before
+    the shuffle into the state store, so a user with a third of the rows
+    sends one partial row per task.  Update mode emits the pairs a batch
+    touched; a late row still lands on its own day.
     """
-    pairs = log.select(event_day(F.col("requestdate")).alias("day"), "userid").dropDuplicates(["day", "userid"])
-    return pairs.groupBy("day").agg(F.count("userid").alias("uv"))
+    day = event_day(F.col("requestdate")).alias("day")
+    return log.groupBy(day, "userid").agg(F.count(F.lit(1)).alias("events"))
+
+
+def daily_uv_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Exact unique visitors per day from emitted (day, user) pairs (repeats across batches allowed).
+
+    A day seen only without user ids shows 0.
+    """
+    return pairs.groupBy("day").agg(F.count_distinct("userid").alias("uv"))
 
 
 def area_funnel_stream(log: DataFrame, rule_lines: DataFrame) -> DataFrame:
@@ -103,7 +112,7 @@ def stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique visitors per day after streaming the whole log."""
     output = scratch_dir(spark, "stream_daily_uv")
     run_updates(daily_uv_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
-    return latest_per_key(spark, output, ["day"])
+    return daily_uv_from_pairs(appended_rows(spark, output))
 
 
 def stream_area_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,8 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, data_root):
     output = scratch_dir(spark, "uv_out")
     run_updates(streaming_jobs.daily_uv_stream(source), output, f"{output}_checkpoint")
     assert spark.read.parquet(output).select("batch_id").distinct().count() > 1
-    streamed = {r["day"]: r["uv"] for r in latest_per_key(spark, output, ["day"]).collect()}
+    pairs = spark.read.parquet(output)
+    streamed = {r["day"]: r["uv"] for r in streaming_jobs.daily_uv_from_pairs(pairs).collect()}
     assert streamed == {r["day"]: r["uv"] for r in log_stats.daily_uv(spark, data_dir).collect()}
 
     rules = read_table(spark, data_dir, "ip_rule_line")
