@@ -11,6 +11,9 @@ limit, so the table is joined where it lies and never shuffled by key.
 
 A failure before the final overwrite leaves the table untouched.  The final
 overwrite itself is one Spark write; it assumes a single writer per table.
+If that write fails, the staging table is kept, so the load can be repeated
+from it.  Rejected rows are written to a quarantine folder before the table
+is touched, so they always describe the input of this run.
 """
 
 from __future__ import annotations
@@ -66,16 +69,21 @@ def _write_bucketed(rows: DataFrame, name: str, key: Sequence[str], buckets: int
 
 
 def create_keyed_table(
-    spark: SparkSession, name: str, rows: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+    spark: SparkSession,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    quarantine: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
     """Create ``name`` keyed on ``key``, hash-distributed into ``buckets`` buckets, and load it.
 
-    Rows with a NULL or repeated key are not loaded; they are returned as
-    rejects with a reason.  Fails if the table exists.
+    Rows with a NULL or repeated key are not loaded; they are written to the
+    ``quarantine`` folder with a reason.  Fails if the table exists.
     """
     checked = check_keys(rows, key)
+    checked.rejects.write.mode("errorifexists").parquet(quarantine)
     _write_bucketed(checked.rows, name, key, buckets)
-    return checked.rejects
 
 
 def _staging_name(name: str) -> str:
@@ -89,23 +97,26 @@ def replace_contents(
     key: Sequence[str],
     required: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Replace the contents of keyed table ``name`` with ``rows``; returns the rejected rows.
+    quarantine: str | None = None,
+) -> None:
+    """Replace the contents of keyed table ``name`` with ``rows``.
 
     The rows are checked (keys non-NULL and unique, required columns
-    non-NULL) and stored in a staging table first; the table is overwritten
-    from the staging table only after that write has succeeded, so a failed
-    run leaves the old contents in place.  The table is created when absent.
+    non-NULL); rejects go to the ``quarantine`` folder when one is given.
+    Accepted rows are stored in a staging table first, and the table is
+    overwritten from it only after that write has succeeded, so a failed run
+    leaves the old contents in place.  The table is created when absent.
     """
     checked = check_keys(rows, key, required)
     staging = _staging_name(name)
+    if quarantine is not None:
+        checked.rejects.write.mode("errorifexists").parquet(quarantine)
     _write_bucketed(checked.rows, staging, key, buckets)
     if not spark.catalog.tableExists(name):
         _write_bucketed(spark.table(staging).limit(0), name, key, buckets)
     columns = ", ".join(f"`{c}`" for c in spark.table(name).columns)
     spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {columns} FROM {staging}")
     spark.sql(f"DROP TABLE {staging}")
-    return checked.rejects
 
 
 def _latest_per_key(batch: DataFrame, key: Sequence[str], order: str, largest: bool) -> DataFrame:

@@ -23,8 +23,8 @@ def build_word_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """
     database = scratch_database(spark, purpose)
     name = f"{database}.word_cnt"
-    rejects = keyed.create_keyed_table(spark, name, read_table(spark, data_dir, "word_cnt"), WORD_KEY)
-    rejects.write.parquet(scratch_dir(spark, f"{purpose}_rejects"))
+    quarantine = scratch_dir(spark, f"{purpose}_rejects")
+    keyed.create_keyed_table(spark, name, read_table(spark, data_dir, "word_cnt"), WORD_KEY, quarantine)
     return name
 
 
@@ -74,8 +74,8 @@ def keyed_table_replace(spark: SparkSession, data_dir: str, batch_date: str = DE
     database = scratch_database(spark, "keyed_replace")
     name = f"{database}.area_stat"
     report = area_report(spark, data_dir, batch_date)
-    rejects = keyed.replace_contents(spark, name, report, AREA_KEY, required=REPORT_MEASURES)
-    rejects.write.parquet(scratch_dir(spark, "area_stat_rejects"))
+    quarantine = scratch_dir(spark, "area_stat_rejects")
+    keyed.replace_contents(spark, name, report, AREA_KEY, required=REPORT_MEASURES, quarantine=quarantine)
     return spark.table(name)
 
 

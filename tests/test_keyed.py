@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from adlens.operators import keyed
+from adlens.session import scratch_dir
 
 
 @pytest.fixture()
@@ -15,8 +16,9 @@ def table(spark):
     spark.sql(f"CREATE DATABASE {db}")
     name = f"{db}.t"
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), (None, 5), ("d", 7), ("d", 8)], "word string, cnt int")
-    rejects = keyed.create_keyed_table(spark, name, rows, ["word"])
-    got = sorted(((r["word"] or ""), r["reason"]) for r in rejects.collect())
+    quarantine = scratch_dir(spark, "keyed_rejects")
+    keyed.create_keyed_table(spark, name, rows, ["word"], quarantine)
+    got = sorted(((r["word"] or ""), r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert got == [("", "null_key"), ("d", "duplicate_key"), ("d", "duplicate_key")]
     return name
 
@@ -59,3 +61,13 @@ def test_rename(spark, table):
     keyed.rename_table(spark, table, table + "_new")
     assert not spark.catalog.tableExists(table)
     assert _content(spark, table + "_new") == {"a": 1, "b": 2, "c": None}
+
+
+def test_replace_quarantines_rows_with_nulls_before_overwriting(spark, table):
+    quarantine = scratch_dir(spark, "replace_rejects")
+    # New contents derived from the table itself: the quarantine must describe this input.
+    rows = spark.table(table).unionByName(spark.createDataFrame([("e", None)], "word string, cnt int"))
+    keyed.replace_contents(spark, table, rows, ["word"], required=["cnt"], quarantine=quarantine)
+    assert _content(spark, table) == {"a": 1, "b": 2}
+    rejected = sorted(r["word"] for r in spark.read.parquet(quarantine).collect())
+    assert rejected == ["c", "e"]
