@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators.lookup import broadcast_lookup, one_row_per_key
 from adlens.operators.ordering import with_file_position
 from adlens.operators.words import word_count
+from adlens.plans.etl import log_etl
 from adlens.plans.words import write_sorted_counts
+from adlens.schemas import RAW_LOG_COLUMNS
 from adlens.session import scratch_dir
 from adlens.sources.parsers import parse_person_lines
 
@@ -44,3 +47,18 @@ def test_inclusive_age_bounds_and_label(spark):
         "name", F.concat(F.lit("Name:"), F.col("name")).alias("label")
     )
     assert sorted(map(tuple, kept.collect())) == [("Ida", "Name:Ida"), ("Uma", "Name:Uma")]
+
+
+def test_detail_rows_keep_drop_or_refuse_unmatched_events(spark):
+    # made-up rule lines and events for the test
+    rules = _lines(spark, ["a|b|16909056|16909311|x|y|P|C|z|I"])
+    rows = [tuple("1.2.3.4" if c == "ip" else None for c in RAW_LOG_COLUMNS),
+            tuple("9.9.9.9" if c == "ip" else None for c in RAW_LOG_COLUMNS)]
+    schema = ", ".join(f"{c} string" for c in RAW_LOG_COLUMNS)
+    raw = spark.createDataFrame(rows, schema)
+    kept = {r["ip"]: r["provincename"] for r in log_etl(raw, rules).collect()}
+    assert kept == {"1.2.3.4": "P", "9.9.9.9": None}
+    assert [r["ip"] for r in log_etl(raw, rules, how="inner").collect()] == ["1.2.3.4"]
+    assert log_etl(raw.where("ip = '1.2.3.4'"), rules, how="strict").count() == 1
+    with pytest.raises(Exception, match="no IP rule holds address: 9.9.9.9"):
+        log_etl(raw, rules, how="strict").collect()
