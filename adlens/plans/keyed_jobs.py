@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators import keyed
 from adlens.plans.ad_reports import AREA_REPORT_SQL, area_report
