@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+# Bytes counted per value of a column that is not text: enough for any
+# fixed-width type, plus the per-row overhead of a hashed relation.
+_FIXED_WIDTH_BYTES = 16
 
 
 def one_row_per_key(
@@ -25,13 +30,43 @@ def one_row_per_key(
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted rows stay within the limit, else unchanged.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df``, measured in one aggregation.
+
+    Bytes are the UTF-8 length of every text value plus a fixed width for
+    every other value, an upper estimate of what a broadcast ships for flat
+    rows.
+    """
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    other = len(df.columns) - len(text) + 1
+    row_bytes = F.lit(other * _FIXED_WIDTH_BYTES)
+    for c in text:
+        row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    measured = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    return int(measured["rows"]), int(measured["bytes"] or 0)
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` is measured within both broadcast limits."""
+    rows, size = measured_size(df)
+    return rows <= max_broadcast_rows and size <= max_broadcast_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """``df`` marked for broadcast when it is measured within the limits, else unchanged.
 
     Used for the right side of a join whose left side is large, so that the
     large side is joined where it lies instead of being shuffled by key.
     """
-    if df.count() <= max_broadcast_rows:
+    if fits_broadcast(df, max_broadcast_rows, max_broadcast_bytes):
         return F.broadcast(df)
     return df
 
@@ -45,7 +80,8 @@ def broadcast_lookup(
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``keys``, shipping ``small`` to every task when it is small.
 
-    ``small`` is counted first; above ``max_broadcast_rows`` the join is left
-    to a shuffle, where adaptive execution deals with skewed keys.
+    ``small`` is measured first; above ``max_broadcast_rows`` rows (or the
+    byte limit) the join is left to a shuffle, where adaptive execution deals
+    with skewed keys.
     """
     return large.join(broadcast_if_small(small, max_broadcast_rows), list(keys), how)

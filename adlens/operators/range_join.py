@@ -7,8 +7,8 @@ the ``between`` test kept in the join condition.  A point lies in exactly one
 bin, so every matching range is found once, overlapping ranges still give one
 row each, and left-join misses survive with NULL range columns.
 
-The expanded range side is counted before planning: below
-``max_broadcast_rows`` it is broadcast and the large point side is never
+The expanded range side is measured (rows and bytes) before planning: within
+the limits it is broadcast and the large point side is never
 shuffled (so a hot address cannot skew anything); above it the join
 falls back to a shuffled equi-join on the bin, where adaptive execution
 splits skewed bins.
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, fits_broadcast
+
 DEFAULT_BIN_BITS = 16
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
@@ -43,6 +45,7 @@ def range_join(
     how: str = "left",
     bin_bits: int = DEFAULT_BIN_BITS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join every point to every range holding it (both bounds inclusive).
 
@@ -58,7 +61,7 @@ def range_join(
         raise ValueError(f"column names on both sides: {sorted(clash)}")
     point_col = F.col(point) if isinstance(point, str) else point
     binned = expand_to_bins(ranges, start, end, bin_bits)
-    if binned.count() <= max_broadcast_rows:
+    if fits_broadcast(binned, max_broadcast_rows, max_broadcast_bytes):
         binned = F.broadcast(binned)
     keyed = points.withColumn(_POINT_BIN, F.shiftright(point_col, bin_bits)).withColumn(
         "__point_value", point_col

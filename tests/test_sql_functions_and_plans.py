@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import token_count
 from adlens.functions.sql_functions import register_item_count
+from adlens.operators.lookup import broadcast_if_small, measured_size
 from adlens.operators.partitioning import spread_if_underpartitioned
 from adlens.plans import ad_reports, org
 from adlens.session import scratch_dir
@@ -67,3 +68,12 @@ def test_spreading_only_underpartitioned_batch_inputs(spark):
     assert spread_if_underpartitioned(wide) is wide
     stream = spark.readStream.format("rate").load()
     assert spread_if_underpartitioned(stream) is stream
+
+
+def test_broadcast_size_check_counts_rows_and_text_bytes(spark):
+    df = spark.createDataFrame([("ab", 1), ("", 2), (None, 3)], "s string, n long")
+    rows, size = measured_size(df)
+    assert rows == 3 and size == 3 * 2 * 16 + 2
+    assert "BroadcastHashJoin" in _plan(spark.range(5).join(broadcast_if_small(df, 10, 1000), F.col("id") == F.col("n")))
+    assert broadcast_if_small(df, 10, 10) is df  # over the byte limit: left to the optimiser
+    assert broadcast_if_small(df, 2, 1000) is df  # over the row limit
