@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.operators.lookup import fits_broadcast
 from adlens.session import checkpoint_root
 
 _MAX_BROADCAST_SPLITS = 1_000_000
@@ -41,7 +42,7 @@ def with_file_position(df: DataFrame, pos_col: str = "pos") -> DataFrame:
         .select("__file", "__block", "__first_id", "__offset")
         .checkpoint(eager=True)
     )
-    if offsets.count() <= _MAX_BROADCAST_SPLITS:
+    if fits_broadcast(offsets, _MAX_BROADCAST_SPLITS):
         offsets = F.broadcast(offsets)
     joined = tagged.join(offsets, ["__file", "__block"])
     position = F.col("__offset") + (F.col("__row_id") - F.col("__first_id")) + 1
