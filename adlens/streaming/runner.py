@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from adlens.operators.lookup import one_row_per_key
@@ -42,28 +43,46 @@ def stream_parquet(
     return reader.parquet(exact_path_glob(path))
 
 
-def _run(result: DataFrame, output_path: str, checkpoint: str, mode: str) -> None:
+def _start(result: DataFrame, output_path: str, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
 
-    query = (
+    writer = (
         result.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(**(trigger or {"availableNow": True}))
     )
-    query.awaitTermination()
+    return writer.start()
+
+
+def start_updates(
+    result: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start an aggregating stream in update mode and return it without waiting.
+
+    ``trigger`` takes the keyword of ``DataStreamWriter.trigger``, such as
+    ``{"processingTime": "1 minute"}`` for a continuously running job; by
+    default the stream processes what is available and stops.
+    """
+    return _start(result, output_path, checkpoint, "update", trigger)
+
+
+def start_append(
+    result: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start a stream in append mode and return it without waiting."""
+    return _start(result, output_path, checkpoint, "append", trigger)
 
 
 def run_updates(result: DataFrame, output_path: str, checkpoint: str) -> None:
     """Run an aggregating stream over everything available, then stop (update mode)."""
-    _run(result, output_path, checkpoint, "update")
+    start_updates(result, output_path, checkpoint).awaitTermination()
 
 
 def run_append(result: DataFrame, output_path: str, checkpoint: str) -> None:
     """Run a stream in append mode over everything available, then stop."""
-    _run(result, output_path, checkpoint, "append")
+    start_append(result, output_path, checkpoint).awaitTermination()
 
 
 def latest_per_key(spark: SparkSession, output_path: str, keys: Sequence[str]) -> DataFrame:

@@ -157,3 +157,24 @@ def test_stored_reports_equal_direct_reports(spark, data_root, dataset):
         cols = [F.round(c, 6).alias(c) if dict(direct.dtypes)[c] == "double" else F.col(c) for c in direct.columns]
         assert stored.select(*cols).exceptAll(direct.select(*cols)).count() == 0, table
         assert direct.select(*cols).exceptAll(stored.select(*cols)).count() == 0, table
+
+
+def test_continuous_stream_picks_up_new_files(spark, data_root):
+    from adlens.streaming.runner import start_updates
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "word_line")
+    landing = scratch_dir(spark, "landing_continuous")
+    lines.write.parquet(f"{landing}/part1")
+    output = scratch_dir(spark, "continuous_out")
+    source = stream_parquet(spark, landing + "/*", lines.schema)
+    query = start_updates(streaming_jobs.word_count_stream(source), output, f"{output}_checkpoint",
+                          trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        once = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"]).collect()}
+        lines.write.parquet(f"{landing}/part2")
+        query.processAllAvailable()
+        twice = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"]).collect()}
+    finally:
+        query.stop()
+    assert twice == {w: 2 * c for w, c in once.items()}
