@@ -20,13 +20,21 @@ def one_row_per_key(
 ) -> DataFrame:
     """Keep, for each key, the row with the smallest (or largest) ``by`` values.
 
-    This is an aggregation (``min_by`` / ``max_by`` over a struct), so it is
+    ``by`` columns compare in order; a NULL value never wins over a non-NULL
+    one in either direction, as SQL ``min`` and ``max`` ignore NULLs.  This
+    is an aggregation (``min_by`` / ``max_by`` over a struct), so it is
     combined on the map side: a key holding a third of all rows still
     shuffles one partial row per partition, never the rows themselves.
     """
     rest = [c for c in df.columns if c not in keys]
-    pick = F.max_by if largest else F.min_by
-    picked = df.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*by)).alias("__row"))
+    if largest:
+        # Struct order puts NULL first, so under max a NULL already loses.
+        order = F.struct(*by)
+        pick = F.max_by
+    else:
+        order = F.struct(*[part for c in by for part in (F.col(c).isNull(), F.col(c))])
+        pick = F.min_by
+    picked = df.groupBy(*keys).agg(pick(F.struct(*rest), order).alias("__row"))
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
 

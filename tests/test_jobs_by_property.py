@@ -178,3 +178,14 @@ def test_continuous_stream_picks_up_new_files(spark, data_root):
     finally:
         query.stop()
     assert twice == {w: 2 * c for w, c in once.items()}
+
+
+def test_both_stored_formats_load_the_same_rows(spark, data_root):
+    from adlens.plans import people
+
+    data_dir = f"{data_root}/odd"
+    as_json = people.table_load_by_format(spark, data_dir, "json")
+    as_parquet = people.table_load_by_format(spark, data_dir, "parquet")
+    original = read_table(spark, data_dir, "person")
+    for loaded in (as_json, as_parquet):
+        assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0

@@ -62,3 +62,10 @@ def test_detail_rows_keep_drop_or_refuse_unmatched_events(spark):
     assert log_etl(raw.where("ip = '1.2.3.4'"), rules, how="strict").count() == 1
     with pytest.raises(Exception, match="no IP rule holds address: 9.9.9.9"):
         log_etl(raw, rules, how="strict").collect()
+
+
+def test_one_row_per_key_never_picks_null(spark):
+    df = spark.createDataFrame([(1, None, "a"), (1, "y", "b"), (1, "x", "c"), (2, None, "d")], "k int, v string, w string")
+    smallest = {r["k"]: r["w"] for r in one_row_per_key(df, ["k"], ["v"]).collect()}
+    largest = {r["k"]: r["w"] for r in one_row_per_key(df, ["k"], ["v"], largest=True).collect()}
+    assert smallest == {1: "c", 2: "d"} and largest == {1: "b", 2: "d"}
