@@ -12,9 +12,10 @@ from adlens.session import scratch_dir
 from adlens.sources.files import read_table
 from adlens.sources.parsers import parse_ip_rules
 
-# Relative standard deviation asked of the approximate distinct counts; well
-# inside a 5% error bound.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind the approximate distinct counts:
+# 2^14 buckets, a relative standard error near 0.8%, so a 5% error bound is
+# about six standard errors away.
+HLL_LG_K = 14
 
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -75,22 +76,25 @@ def daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_distinct(column: str) -> Column:
+    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("long")
+
+
 def daily_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique visitors per day from a HyperLogLog++ sketch (about 1% relative error).
+    """Unique visitors per day from HyperLogLog sketches (about 0.8% relative error).
 
     Sketches merge, so each task sends one small sketch per day instead of
     its distinct users.
     """
     log = read_table(spark, data_dir, "ad_log")
-    return log.groupBy(event_day(F.col("requestdate")).alias("day")).agg(
-        F.approx_count_distinct("userid", APPROX_RSD).alias("uv_est")
-    )
+    return log.groupBy(event_day(F.col("requestdate")).alias("day")).agg(approx_distinct("userid").alias("uv_est"))
 
 
 def device_uv_by_app_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct devices (``uuid``) per app from a HyperLogLog++ sketch."""
+    """Distinct devices (``uuid``) per app from HyperLogLog sketches."""
     log = read_table(spark, data_dir, "ad_log")
-    return log.groupBy("appid").agg(F.approx_count_distinct("uuid", APPROX_RSD).alias("devices_est"))
+    return log.groupBy("appid").agg(approx_distinct("uuid").alias("devices_est"))
 
 
 def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:

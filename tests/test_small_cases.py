@@ -9,6 +9,7 @@ from adlens.operators.lookup import broadcast_lookup, one_row_per_key
 from adlens.operators.ordering import with_file_position
 from adlens.operators.words import word_count
 from adlens.plans.etl import log_etl
+from adlens.plans.log_stats import approx_distinct
 from adlens.plans.words import write_sorted_counts
 from adlens.schemas import RAW_LOG_COLUMNS
 from adlens.session import scratch_dir
@@ -69,3 +70,9 @@ def test_one_row_per_key_never_picks_null(spark):
     smallest = {r["k"]: r["w"] for r in one_row_per_key(df, ["k"], ["v"]).collect()}
     largest = {r["k"]: r["w"] for r in one_row_per_key(df, ["k"], ["v"], largest=True).collect()}
     assert smallest == {1: "c", 2: "d"} and largest == {1: "b", 2: "d"}
+
+
+def test_approximate_distinct_of_only_nulls_is_zero(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", "u1"), ("b", "u1"), ("b", "u2")], "g string, u string")
+    got = {r["g"]: r["n"] for r in df.groupBy("g").agg(approx_distinct("u").alias("n")).collect()}
+    assert got == {"a": 0, "b": 2}
