@@ -77,3 +77,24 @@ def test_broadcast_size_check_counts_rows_and_text_bytes(spark):
     assert "BroadcastHashJoin" in _plan(spark.range(5).join(broadcast_if_small(df, 10, 1000), F.col("id") == F.col("n")))
     assert broadcast_if_small(df, 10, 10) is df  # over the byte limit: left to the optimiser
     assert broadcast_if_small(df, 2, 1000) is df  # over the row limit
+
+
+def test_per_key_work_is_combined_before_the_shuffle(spark):
+    from adlens.operators.funnel import funnel
+    from adlens.operators.lookup import one_row_per_key
+
+    # A third of the rows share one key.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+    )
+    picked = _plan(one_row_per_key(rows, ["k"], ["v"], largest=True))
+    assert "partial_max_by" in picked
+    assert picked.index("partial_max_by") > picked.index("Exchange")  # partial step sits below the exchange
+    detail = rows.select(
+        F.col("k").alias("provincename"), F.lit("c").alias("cityname"),
+        *[F.lit(1).cast("long").alias(c) for c in ("requestmode", "processnode", "iseffective", "isbilling",
+                                                    "adplatformproviderid", "isbid", "iswin", "adorderid")],
+        F.lit(1.0).alias("winprice"), F.lit(1.0).alias("adpayment"),
+    )
+    assert "partial_count" in _plan(funnel(detail, ["provincename", "cityname"]))
+    assert one_row_per_key(rows, ["k"], ["v"], largest=True).where("k = 7").first()["v"] == 29997
