@@ -28,7 +28,8 @@ def parse_ip_rules(lines: DataFrame, line_col: str = "line") -> Parsed:
     numbers, 6 the province, 7 the city and 9 the ISP.  A usable line has at
     least ten fields, digit-only bounds and start <= end; repeated rules give
     one row.  Rejected lines carry the first failing reason: ``short``,
-    ``not_numeric`` or ``inverted``.
+    ``not_numeric`` (which includes bounds too large for a 64-bit number) or
+    ``inverted``.
     """
     fields = F.split(F.col(line_col), r"\|", -1)
     start_txt, end_txt = F.get(fields, 2), F.get(fields, 3)

@@ -23,12 +23,13 @@ def test_ip_rules_reasons_and_duplicates(spark):
         "x|y|1.2.3.4|20|a|b|P|C|d|I",  # not numeric
         "x|y|30|20|a|b|P|C|d|I",  # inverted
         "x|y|5|5|a|b|||d|",  # empty names stay empty
+        "x|y|1|99999999999999999999|a|b|P|C|d|I",  # end beyond 64 bits
     ]
     parsed = parse_ip_rules(_lines(spark, lines))
     rows = sorted(tuple(r) for r in parsed.rows.collect())
     assert rows == [(5, 5, "", "", ""), (16777216, 16777471, "Prov", "City", "Isp")]
     reasons = sorted(r["reason"] for r in parsed.rejects.collect())
-    assert reasons == ["inverted", "not_numeric", "short"]
+    assert reasons == ["inverted", "not_numeric", "not_numeric", "short"]
 
 
 def test_person_lines_lenient_and_strict(spark):
