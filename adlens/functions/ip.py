@@ -13,8 +13,9 @@ def ipv4_to_long(ip: Column | str) -> Column:
     """Fold dot-separated decimal parts left to right: ``n = (n << 8) | part``.
 
     There is no range check, so ``'1.2.3'`` gives 66051 and ``'300.12.4.1'``
-    gives 5033952257.  NULL text, an empty part, or a part holding anything but
-    ASCII digits gives NULL; the expression never raises on bad input.
+    gives 5033952257.  NULL text, an empty part, a part holding anything but
+    ASCII digits, or a part too large for a 64-bit number gives NULL; the
+    expression never raises on bad input.
     """
     ip = F.col(ip) if isinstance(ip, str) else ip
     parts = F.split(ip, r"\.", -1)

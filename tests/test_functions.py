@@ -31,10 +31,10 @@ def test_split_on_multi_character_separator(spark):
 
 def test_ipv4_to_long_examples(spark):
     values = ["0.0.0.0", "255.255.255.255", "1.2.3", "1.2.3.256", "300.12.4.1", "182.91.190.221",
-              None, "", " 58.12.3.4", "1..2.3", "1.2.3.", "::1", "abc", "10.0.0.1\n"]
+              None, "", " 58.12.3.4", "1..2.3", "1.2.3.", "::1", "abc", "10.0.0.1\n", "99999999999999999999.1"]
     got = _one_column(spark, values, ipv4_to_long)
     assert got == [0, 4294967295, 66051, 16909056, 5033952257, 3059465949,
-                   None, None, None, None, None, None, None, None]
+                   None, None, None, None, None, None, None, None, None]
 
 
 @settings(max_examples=40, deadline=None)
