@@ -189,3 +189,30 @@ def test_both_stored_formats_load_the_same_rows(spark, data_root):
     original = read_table(spark, data_dir, "person")
     for loaded in (as_json, as_parquet):
         assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
+
+
+def test_compacted_stream_state_reads_the_same(spark, data_root):
+    from adlens.streaming.runner import compact_updates
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "word_line")
+    landing = scratch_dir(spark, "landing_compact")
+    output = scratch_dir(spark, "compact_out")
+    snapshots = scratch_dir(spark, "compact_snapshots")
+    checkpoint = f"{output}_checkpoint"
+
+    def run(part):
+        lines.write.parquet(f"{landing}/{part}")
+        source = stream_parquet(spark, landing + "/*", lines.schema)
+        run_updates(streaming_jobs.word_count_stream(source), output, checkpoint)
+
+    run("part1")
+    assert compact_updates(spark, output, ["word"], snapshots) == 0
+    run("part2")
+    with_snapshot = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"], snapshots).collect()}
+    full_log = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"]).collect()}
+    expected = {r["word"]: 2 * r["count"] for r in words.word_count(spark, f"{data_root}/sf0.001").collect()}
+    assert with_snapshot == full_log == expected
+    assert compact_updates(spark, output, ["word"], snapshots) == 1
+    assert compact_updates(spark, output, ["word"], snapshots) == 1  # nothing new: no second snapshot
+    again = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"], snapshots).collect()}
+    assert again == expected
