@@ -8,8 +8,9 @@ from adlens.functions import token_count
 from adlens.functions.sql_functions import register_item_count
 from adlens.operators.lookup import broadcast_if_small, measured_size
 from adlens.operators.partitioning import spread_if_underpartitioned
-from adlens.plans import ad_reports, org
-from adlens.session import scratch_dir
+from adlens.plans import ad_reports, daily_batch, org
+from adlens.session import scratch_database, scratch_dir
+from adlens.sources.files import read_table
 from adlens.sources.jdbc import JdbcConnection, read_jdbc, write_jdbc_new
 
 
@@ -98,3 +99,13 @@ def test_per_key_work_is_combined_before_the_shuffle(spark):
     )
     assert "partial_count" in _plan(funnel(detail, ["provincename", "cityname"]))
     assert one_row_per_key(rows, ["k"], ["v"], largest=True).where("k = 7").first()["v"] == 29997
+
+
+def test_stored_day_reads_prune_to_the_partition(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    database = scratch_database(spark, "prune_test")
+    raw, rules = read_table(spark, data_dir, "ad_log"), read_table(spark, data_dir, "ip_rule_line")
+    daily_batch.run_daily_batch(spark, database, raw, rules, "20260301")
+    daily_batch.run_daily_batch(spark, database, raw, rules, "20260302")
+    plan = _plan(daily_batch.stored_day(spark, database, "ods", "20260302").groupBy("provincename").count())
+    assert "PartitionFilters: [isnotnull(batch_date" in plan and "(batch_date" in plan and "= 20260302)" in plan
