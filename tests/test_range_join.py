@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from collections import Counter
 
 from hypothesis import given, settings
@@ -10,6 +13,13 @@ from hypothesis import strategies as st
 from adlens.operators.range_join import range_join
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def _brute(points, ranges, how):
     out = []
     for pid, p in points:
@@ -38,7 +48,7 @@ def test_edges_overlaps_and_misses(spark):
 
 def test_plan_has_no_nested_loop(spark):
     joined, _ = _run(spark, [(1, 5)], [(1, 0, 10)], "left")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(joined)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "BroadcastHashJoin" in plan
 
@@ -48,7 +58,7 @@ def test_shuffle_fallback_gives_same_rows(spark):
     points = [(1, 9), (2, 150005), (3, 199999), (4, 500000)]
     joined, got = _run(spark, points, ranges, "left", max_broadcast_rows=0)
     assert got == _brute(points, ranges, "left")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(joined)
     assert "BroadcastHashJoin" not in plan
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from adlens.functions import token_count
@@ -15,7 +18,11 @@ from adlens.sources.jdbc import JdbcConnection, read_jdbc, write_jdbc_new
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_sql_item_count_matches_column_function(spark):
