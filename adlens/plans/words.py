@@ -30,7 +30,7 @@ def write_sorted_counts(counts: DataFrame, target: str) -> None:
     order and no single task receives all rows.
     """
     ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc())
-    ordered.select(pair_lines(ordered, "word", "count").alias("value")).write.mode("errorifexists").text(target)
+    ordered.select(pair_lines("word", "count").alias("value")).write.mode("errorifexists").text(target)
 
 
 def word_count_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

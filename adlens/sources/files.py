@@ -49,7 +49,7 @@ def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).text(path)
 
 
-def pair_lines(df: DataFrame, key: str, count: str) -> Column:
+def pair_lines(key: str, count: str) -> Column:
     """``(key,count)`` text for a key and a count column, as tuple printers show pairs."""
     return F.format_string("(%s,%d)", F.col(key), F.col(count))
 
