@@ -69,7 +69,6 @@ def _write_bucketed(rows: DataFrame, name: str, key: Sequence[str], buckets: int
 
 
 def create_keyed_table(
-    spark: SparkSession,
     name: str,
     rows: DataFrame,
     key: Sequence[str],

@@ -23,7 +23,7 @@ def build_word_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
     database = scratch_database(spark, purpose)
     name = f"{database}.word_cnt"
     quarantine = scratch_dir(spark, f"{purpose}_rejects")
-    keyed.create_keyed_table(spark, name, read_table(spark, data_dir, "word_cnt"), WORD_KEY, quarantine)
+    keyed.create_keyed_table(name, read_table(spark, data_dir, "word_cnt"), WORD_KEY, quarantine)
     return name
 
 

@@ -17,7 +17,7 @@ def table(spark):
     name = f"{db}.t"
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), (None, 5), ("d", 7), ("d", 8)], "word string, cnt int")
     quarantine = scratch_dir(spark, "keyed_rejects")
-    keyed.create_keyed_table(spark, name, rows, ["word"], quarantine)
+    keyed.create_keyed_table(name, rows, ["word"], quarantine)
     got = sorted(((r["word"] or ""), r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert got == [("", "null_key"), ("d", "duplicate_key"), ("d", "duplicate_key")]
     return name
