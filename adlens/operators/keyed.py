@@ -6,8 +6,8 @@ aggregation (combined on the map side, so a hot key never lands whole on one
 task), joined to the table on the key, and the result is staged, validated
 and only then written over the table.  Pure inserts are appended.
 
-The batch side of each join is broadcast after its rows are counted below a
-limit, so the table is joined where it lies and never shuffled by key.
+The batch side of each join is broadcast after it is measured (rows and bytes) within the
+limits, so the table is joined where it lies and never shuffled by key.
 
 A failure before the final overwrite leaves the table untouched.  The final
 overwrite itself is one Spark write; it assumes a single writer per table.

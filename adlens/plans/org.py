@@ -25,7 +25,7 @@ def emp_dept_broadcast_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Departments are first reduced to one row per number (the smallest name),
     as a map-side lookup holds one value per key; the broadcast happens only
-    after the reduced side is counted below the limit.
+    after the reduced side is measured within the limits (rows and bytes).
     """
     emp = read_table(spark, data_dir, "emp")
     dept = one_row_per_key(read_table(spark, data_dir, "dept"), ["deptno"], ["dname"])
