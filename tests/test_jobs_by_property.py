@@ -216,3 +216,23 @@ def test_compacted_stream_state_reads_the_same(spark, data_root):
     assert compact_updates(spark, output, ["word"], snapshots) == 1  # nothing new: no second snapshot
     again = {r["word"]: r["count"] for r in latest_per_key(spark, output, ["word"], snapshots).collect()}
     assert again == expected
+
+
+def test_daily_uv_stream_restart_and_new_input(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    log = read_table(spark, data_dir, "ad_log")
+    first, second = log.randomSplit([1.0, 1.0], seed=3)
+    landing = scratch_dir(spark, "landing_uv")
+    output = scratch_dir(spark, "uv_restart")
+    checkpoint = f"{output}_checkpoint"
+
+    def run_and_read():
+        source = stream_parquet(spark, landing + "/*", log.schema)
+        run_updates(streaming_jobs.daily_uv_stream(source), output, checkpoint)
+        return {r["day"]: r["uv"] for r in streaming_jobs.daily_uv_from_pairs(spark.read.parquet(output)).collect()}
+
+    first.write.parquet(f"{landing}/part1")
+    once = run_and_read()
+    assert run_and_read() == once  # a restart with no new input changes nothing
+    second.write.parquet(f"{landing}/part2")
+    assert run_and_read() == {r["day"]: r["uv"] for r in log_stats.daily_uv(spark, data_dir).collect()}
