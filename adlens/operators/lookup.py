@@ -27,6 +27,10 @@ def one_row_per_key(
     shuffles one partial row per partition, never the rows themselves.
     """
     rest = [c for c in df.columns if c not in keys]
+    if largest and set(rest) <= set(by):
+        # The ordering already carries every column: the largest ordering struct is the row.
+        picked = df.groupBy(*keys).agg(F.max(F.struct(*by)).alias("__row"))
+        return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
     if largest:
         # Struct order puts NULL first, so under max a NULL already loses.
         order = F.struct(*by)

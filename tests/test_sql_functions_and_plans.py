@@ -95,9 +95,10 @@ def test_per_key_work_is_combined_before_the_shuffle(spark):
     rows = spark.range(0, 30000).select(
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
     )
-    picked = _plan(one_row_per_key(rows, ["k"], ["v"], largest=True))
-    assert "partial_max_by" in picked
-    assert picked.index("partial_max_by") > picked.index("Exchange")  # partial step sits below the exchange
+    for by in (["v"], ["k"]):  # ordering covering the row (max of a struct) or not (max_by)
+        picked = _plan(one_row_per_key(rows, ["k"], by, largest=True))
+        assert "partial_max" in picked
+        assert picked.index("partial_max") > picked.index("Exchange")  # partial step sits below the exchange
     detail = rows.select(
         F.col("k").alias("provincename"), F.lit("c").alias("cityname"),
         *[F.lit(1).cast("long").alias(c) for c in ("requestmode", "processnode", "iseffective", "isbilling",
