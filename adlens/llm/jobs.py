@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import substring_dedup
+from adlens.llm import jaccard_join, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of 20 words seen earlier, with a digest of what is left."""
     kept = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: five-word shingles, Jaccard similarity 0.8 or more."""
+    return jaccard_join.near_copies(_table(spark, data_dir, "documents"), percent=80, width=5)
