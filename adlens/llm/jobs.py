@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import jaccard_join, substring_dedup
+from adlens.llm import decontamination, jaccard_join, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to: five-word shingles, Jaccard similarity 0.8 or more."""
     return jaccard_join.near_copies(_table(spark, data_dir, "documents"), percent=80, width=5)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, allowing one edit in twenty characters."""
+    return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), q=12, edit_rate=0.05)
