@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, jaccard_join, substring_dedup
+from adlens.llm import decontamination, jaccard_join, license_scan, mixing, substring_dedup
+
+#: Target weights of the training mixture; sources of one language and domain share equally.
+DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+MIXTURE = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +30,14 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, allowing one edit in twenty characters."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), q=12, edit_rate=0.05)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents to read, and how often, for half the corpus at the target weights of domain, language and source."""
+    documents = _table(spark, data_dir, "documents").withColumn("domain", DOMAIN)
+    return mixing.mix_sources(documents, ["domain", "lang", "source"], MIXTURE, budget=0.5, max_epochs=4)
+
+
+def licence_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are a known licence as a whole, and licence notices that fill a line of a document."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))
