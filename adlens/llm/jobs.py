@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, jaccard_join, license_scan, mixing, substring_dedup
+from adlens import session
+from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, substring_dedup, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
 DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
@@ -41,3 +44,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that are a known licence as a whole, and licence notices that fill a line of a document."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives that hold each payload once, and list the records read back."""
+    folder = session.scratch_dir(spark, "warc")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder, date=f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", min_bytes=100)
+    records = warc.resolve(warc.read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = page_text.extract_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_DOCUMENTS = 20_000  # documents of a leaf that are ordered together
+SENT_LEAVES = 100_000  # leaves whose budgets are sent to every task; more are joined by a shuffle
 
 
 def word_count(text: str) -> Column:
@@ -53,14 +54,15 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
     `budget` is a multiple of all tokens.  Adds `budget`, at most `max_epochs` times the leaf's tokens.
     """
-    capacity = (F.sum("tokens") * max_epochs).cast("double").alias("capacity")
-    budgets = leaves.agg((F.coalesce(F.sum("tokens"), F.lit(0)) * float(budget)).alias("budget"))
+    measures = [(F.sum("tokens") * max_epochs).cast("double").alias("capacity"), F.sum("tokens").alias("tokens")]
     for depth, level in enumerate(levels, 1):
-        path, parent = levels[:depth], levels[: depth - 1]
-        nodes = leaves.groupBy(*path).agg(capacity).withColumn("weight", _weight(level, weights.get(level, {})))
-        above = F.struct(*parent) if parent else F.lit(0)
-        joined = nodes.withColumn("above", above).join(budgets.select(above.alias("above"), "budget"), "above").drop("above")
-        budgets = _share_out(joined, parent)
+        nodes = leaves.groupBy(*levels[:depth]).agg(*measures).withColumn("weight", _weight(level, weights.get(level, {})))
+        if depth == 1:
+            nodes = nodes.withColumn("budget", F.sum("tokens").over(Window.partitionBy()) * float(budget))
+        else:
+            above = F.struct(*levels[: depth - 1])
+            nodes = nodes.withColumn("above", above).join(budgets.select(above.alias("above"), "budget"), "above").drop("above")
+        budgets = _share_out(nodes.drop("tokens"), levels[: depth - 1])
     return budgets.select(F.struct(*levels).alias("leaf"), "budget")
 
 
@@ -77,6 +79,7 @@ def mix_sources(
     """
     counted = documents.select(F.col(doc_id).alias("id"), *levels, word_count(text).alias("n_tokens")).checkpoint()
     leaves = counted.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
+    sent = F.broadcast if leaves.count() <= SENT_LEAVES else lambda table: table
     sizes = leaves.select(F.struct(*levels).alias("leaf"), "tokens", "documents")
     plans = sizes.join(leaf_budgets(leaves, levels, weights, budget, max_epochs), "leaf").where("budget > 0")
     plans = plans.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens")).cast("int"))
@@ -85,7 +88,7 @@ def mix_sources(
     # The random place of a document in the epoch that its leaf does not finish, and the range it falls in.
     place = F.pmod(F.xxhash64(F.lit(seed), "epochs", "id"), F.lit(1 << 40))
     ranges = F.ceil(F.col("documents") / RANGE_DOCUMENTS)
-    dealt = counted.withColumn("leaf", F.struct(*levels)).join(plans, "leaf").withColumn("place", place)
+    dealt = counted.withColumn("leaf", F.struct(*levels)).join(sent(plans), "leaf").withColumn("place", place)
     dealt = dealt.withColumn("range", F.floor(F.col("place") / (1 << 40) * ranges)).select("id", "leaf", "n_tokens", "epochs", "rest", "place", "range")
 
     order = Window.partitionBy("leaf").orderBy("range")
@@ -93,7 +96,7 @@ def mix_sources(
     totals = totals.withColumn("until", F.sum("tokens").over(order))
     ends = totals.where("until > limit").groupBy("leaf").agg(F.min(F.struct("range", (F.col("until") - F.col("tokens")).alias("before"))).alias("end"))
 
-    dealt = dealt.join(ends, "leaf", "left")
+    dealt = dealt.join(sent(ends), "leaf", "left")
     whole = dealt.where("end IS NULL OR range < end.range").withColumn("more", F.lit(1))
     last = dealt.where("range = end.range")
     running = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
