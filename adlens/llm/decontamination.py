@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.words import slices
+
 SLICE_CHARS = 4_000_000  # benchmark text that is sent to the tasks at once
-SCAN_CHARS = 1 << 20  # document text that is scanned at once; a longer text is scanned whole
 
 _BASE = 0x9E3779B1
 _FILTER_BITS = 22
@@ -132,14 +133,6 @@ class Passages:
         return edits, max(0, diagonal + start), min(len(text), diagonal + rows + end) - 1
 
 
-def _scans(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about SCAN_CHARS of text."""
-    sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SCAN_CHARS)) + 1
-    for low, high in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
-        yield batch.slice(low, high - low)
-
-
 def find_passages(
     documents: DataFrame, benchmark: DataFrame, q: int = 12, edit_rate: float = 0.05, min_chars: int = 24, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -163,7 +156,7 @@ def find_passages(
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = Passages(sent.value, q, edit_rate, min_chars)
             for batch in batches:
-                for rows in _scans(batch):
+                for rows in slices(batch):
                     lower = pc.utf8_lower(pc.fill_null(rows["text"], ""))
                     codes, places = letters("".join(lower.to_pylist()))
                     begins = np.append(0, np.cumsum(pc.utf8_length(lower).to_numpy(zero_copy_only=False)))

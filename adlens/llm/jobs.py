@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import session
-from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, substring_dedup, warc
+from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, quality_rules, substring_dedup, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
 DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
@@ -58,3 +58,10 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = page_text.extract_text(_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document, and whether base limits and boosted trees keep it."""
+    documents = _table(spark, data_dir, "documents")
+    trees = quality_rules.fit_quality(documents, _table(spark, data_dir, "labels"))
+    return quality_rules.judge(documents, trees)

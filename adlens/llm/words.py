@@ -7,6 +7,7 @@ operations.  Hashes of different words collide with probability near 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,6 +57,7 @@ class Words:
     """Words of a column of texts: one hash per word, and where each text's words begin."""
 
     data: np.ndarray  # UTF-8 bytes of all texts
+    offsets: np.ndarray  # first byte of each text, and the end
     starts: np.ndarray  # first byte of each word
     hashes: np.ndarray
     bounds: np.ndarray  # text i has words bounds[i] to bounds[i + 1]
@@ -88,6 +90,14 @@ class Words:
         return mix(hashes), fits
 
 
+def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about SLICE_BYTES of text; a longer text is a run of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    for low, high in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+        yield batch.slice(low, high - low)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offset of each; NULL counts as an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -102,7 +112,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def read_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Words:
     """Split and hash every text; `fold_case` treats A-Z as a-z."""
-    data, offsets = text_bytes(column)
+    return split_words(*text_bytes(column), fold_case)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+    """Split and hash texts given as bytes."""
     space = _IS_SPACE[data]
     begins = np.empty(len(data), bool)
     begins[:1] = True
@@ -119,4 +133,4 @@ def read_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> W
         within = starts[first:last] - low
         hashes[first:last] = np.add.reduceat(terms, within) * powers(_BASE_INVERSE, high - low)[within]
         first = last
-    return Words(data, starts, mix(hashes), np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, mix(hashes), np.searchsorted(starts, offsets))
