@@ -146,11 +146,11 @@ def find_passages(
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = -(-size // SLICE_CHARS) or 1
+    n_slices = -(-size // SLICE_CHARS) or 1
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
 
     def search(part: int) -> DataFrame:
-        held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == part).toLocalIterator()]
+        held = [tuple(row) for row in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_slices)) == part).toLocalIterator()]
         sent = spark.sparkContext.broadcast(held)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +167,6 @@ def find_passages(
         return texts.mapInArrow(scan, _FOUND)
 
     found = search(0)
-    for part in range(1, slices):
+    for part in range(1, n_slices):
         found = found.unionByName(search(part))
     return found.withColumnRenamed("doc_id", doc_id)
