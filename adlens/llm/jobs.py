@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import session
-from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, quality_rules, substring_dedup, warc
+from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, quality_rules, substring_dedup, toxicity, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
 DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
@@ -65,3 +65,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     trees = quality_rules.fit_quality(documents, _table(spark, data_dir, "labels"))
     return quality_rules.judge(documents, trees)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learnt from two thirds of the labels; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
