@@ -50,6 +50,19 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield begun, text_of
 
 
+def _holders(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text once with each term that it holds: positions of the text and of the term; `terms` are sorted."""
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[terms >> np.uint64(64 - _FILTER_BITS)] = True
+    pairs = [np.zeros(0, np.int64)]
+    for hashes, text_of in _terms(texts) if len(terms) else ():
+        at = np.flatnonzero(maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
+        term = np.minimum(np.searchsorted(terms, hashes[at]), len(terms) - 1)
+        held = terms[term] == hashes[at]
+        pairs.append(np.unique(text_of[at[held]] * len(terms) + term[held]))
+    return np.divmod(np.concatenate(pairs), max(len(terms), 1))
+
+
 @dataclass
 class ToxicityModel:
     """Sorted hashes of the voters, the classifier's weight for each, and its bias."""
@@ -61,37 +74,28 @@ class ToxicityModel:
     def votes(self, texts: pa.Array) -> np.ndarray:
         """Texts by voters: 1 where the text holds the voter's word or pattern."""
         votes = np.zeros((len(texts), len(self.voters)), np.float32)
-        maybe = np.zeros(1 << _FILTER_BITS, bool)
-        maybe[self.voters >> np.uint64(64 - _FILTER_BITS)] = True
-        for hashes, text_of in _terms(texts) if len(self.voters) else ():
-            at = np.flatnonzero(maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
-            voter = np.minimum(np.searchsorted(self.voters, hashes[at]), len(self.voters) - 1)
-            held = self.voters[voter] == hashes[at]
-            votes[text_of[at[held]], voter[held]] = 1
+        votes[_holders(texts, self.voters)] = 1
         return votes
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.votes(texts) @ self.weights + self.bias)))
 
 
-def choose_voters(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Words and word beginnings seen far more often in toxic examples than in clean ones."""
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    found, gains = [], []
-    for hashes, text_of in _terms(texts):
-        known = np.unique(hashes[toxic[text_of]])
-        place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        at = np.flatnonzero(known[place] == hashes) if len(known) else place
-        pairs = np.unique(place[at] * len(toxic) + text_of[at])
-        term, text = pairs // len(toxic), pairs % len(toxic)
-        bad = np.bincount(term, toxic[text], len(known))
-        all_ = np.bincount(term, minlength=len(known))
-        lift = np.log((bad + share) / (all_ + 1) / share)
-        good = (bad >= LEAST_TEXTS) & (bad > all_ * (1 + share) / 2)
-        found.append(known[good])
-        gains.append((bad * lift)[good])
-    best = np.argsort(-np.concatenate(gains), kind="stable")[:MOST_VOTERS]
-    return np.unique(np.concatenate(found)[best])
+def choose_voters(examples: pa.RecordBatch) -> np.ndarray:
+    """Words and word beginnings seen far more often in toxic examples than in clean ones; columns text and toxic."""
+    share = (pc.sum(examples["toxic"]).as_py() + 1) / (len(examples) + 2)
+    held = []
+    for part in slices(examples.filter(pc.equal(examples["toxic"], 1))):
+        for hashes, text_of in _terms(part["text"]):
+            order = np.lexsort((hashes, text_of))
+            fresh = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))[: len(order)]
+            held.append(hashes[order[fresh]])
+    terms, bad = np.unique(np.concatenate(held), return_counts=True)
+    terms, bad = terms[bad >= LEAST_TEXTS], bad[bad >= LEAST_TEXTS]
+    seen = sum(np.bincount(_holders(part["text"], terms)[1], minlength=len(terms)) for part in slices(examples))
+    gain = np.where(bad > seen * (1 + share) / 2, bad * np.log((bad + share) / (seen + 1) / share), 0)
+    best = np.argsort(-gain, kind="stable")[:MOST_VOTERS]
+    return np.sort(terms[best[gain[best] > 0]])
 
 
 def label_model(votes: np.ndarray, given: np.ndarray, turns: int = 20) -> np.ndarray:
@@ -129,12 +133,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     held = labels.where(F.col(label).isNotNull()).select(doc_id, label)
     share = min(1.0, sample_rows / max(1, held.count()))
     chosen = held.where(F.pmod(F.xxhash64(doc_id, F.lit(label)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    examples = documents.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("text", F.col(label).cast("int").alias("toxic")).toArrow()
-    texts, toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy().astype(np.int64)
+    found = documents.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("text", F.col(label).cast("long").alias("toxic")).toArrow()
+    examples = pa.record_batch([column.combine_chunks() for column in found.columns], names=found.column_names)
+    toxic = examples["toxic"].to_numpy()
     if not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.5 / (len(toxic) + 0.5))))
-    model = ToxicityModel(choose_voters(texts, toxic == 1), np.zeros(0), 0.0)
-    votes = model.votes(texts)
+    model = ToxicityModel(choose_voters(examples), np.zeros(0), 0.0)
+    votes = np.concatenate([model.votes(part["text"]) for part in slices(examples)])
     model.weights, model.bias = train_classifier(votes, label_model(votes, toxic))
     return model
 
