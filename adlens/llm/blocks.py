@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 6_000_000
@@ -30,10 +30,10 @@ def text_size(documents: DataFrame, text: str = "text") -> int:
     return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def into_blocks(documents: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns block, id and text; the blocks have about BLOCK_BYTES of text each."""
+def into_blocks(documents: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text", *more: Column) -> DataFrame:
+    """Columns block, id, text and `more`; the blocks have about BLOCK_BYTES of text each."""
     count = max(1, -(-size // BLOCK_BYTES))
-    return documents.select(F.pmod(F.xxhash64(F.col(doc_id)), F.lit(count)).alias("block"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    return documents.select(F.pmod(F.xxhash64(F.col(doc_id)), F.lit(count)).alias("block"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), *more)
 
 
 def in_order(block: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import session
-from adlens.llm import decontamination, jaccard_join, license_scan, mixing, page_text, quality_rules, substring_dedup, toxicity, warc
+from adlens.llm import decontamination, jaccard_join, license_scan, lm_scores, mixing, page_text, quality_rules, substring_dedup, toxicity, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
 DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
@@ -73,3 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document by word frequencies and by a recurrent model; a fifth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = lm_scores.score_documents(_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
