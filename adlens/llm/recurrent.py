@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 END, OTHER = 0, 1  # ids of the end of a text, which is also what comes before its first word, and of rare words
+LEAST_TURNS = 400  # weight updates of a training run; a short stream is read more often
 WINDOW_TOKENS = 16_384  # tokens whose states are held before their words are scored
 
 
@@ -100,13 +101,16 @@ class Network:
 
     def train(self, stream: np.ndarray, n_rows: int = 128, window: int = 24, passes: int = 2, rate: float = 0.01) -> None:
         """Truncated backpropagation over a stream of texts, each followed by END, read in parallel rows."""
+        n_rows = min(n_rows, max(1, len(stream) // (4 * window)))
         width = len(stream) // n_rows
         if width < 2:
             return
         rows = stream[: n_rows * width].reshape(n_rows, width).T
         means = {k: np.zeros_like(v) for k, v in self.weights.items()}
         squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        n_state, turn, turns = self.weights["state"].shape[0], 0, passes * (1 + (width - 2) // window)
+        windows = 1 + (width - 2) // window
+        passes = max(passes, -(-LEAST_TURNS // windows))
+        n_state, turn, turns = self.weights["state"].shape[0], 0, passes * windows
         for _ in range(passes):
             state = np.zeros((n_rows, n_state), np.float32)
             for begin in range(0, width - 1, window):

@@ -27,7 +27,6 @@ from adlens.llm.words import Words, read_words
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 BUCKET_BYTES = 16_000_000  # text per bucket; a bucket gets about a million keys
 
-_KEPT = pa.schema([("id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 _OWN = -1  # bucket of what a block keeps for its own next pass
 
 
@@ -81,16 +80,25 @@ class _Block:
         return keys[order], self.split(other[first]), first, rank[of]
 
 
-def remove_repeats(documents: DataFrame, length: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _cut(text: bytes, starts: np.ndarray, kept: np.ndarray) -> bytes:
+    """A text without some of its words and the white space after them."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], kept, [False])).astype(np.int8)))
+    starts = np.append(starts, len(text))
+    return text[: starts[0]] + b"".join(text[starts[a] : starts[b]] for a, b in edges.reshape(-1, 2))
+
+
+def remove_repeats(documents: DataFrame, length: int = 20, doc_id: str = "doc_id", text: str = "text", keep_layout: bool = False, carry: list[str] = ()) -> DataFrame:
     """Documents without the words of repeated passages.
 
-    Returns one row per input row: id, text (the words kept, joined by one space), n_words and n_removed.
+    Returns one row per input row: id, text, n_words, n_removed and the columns named in `carry`.  The text is
+    the words kept, joined by one space; with `keep_layout`, they keep the white space that follows them.
     A NULL or empty text has no words and gives an empty text.  Rows that repeat an id are one document
     after another, in the order of their texts; a NULL id comes after all others.  Other columns are ignored.
     """
     size = text_size(documents, text)
     n_buckets = max(1, -(-size // BUCKET_BYTES))
-    blocks = into_blocks(documents, size, doc_id, text)
+    names = [f"carried_{i}" for i in range(len(carry))]
+    blocks = into_blocks(documents, size, doc_id, text, *(F.col(c).alias(name) for c, name in zip(carry, names, strict=True)))
 
     def ask_anchors(block: pa.Table) -> pa.Table:
         own = _Block(block, length, n_buckets)
@@ -146,11 +154,17 @@ def remove_repeats(documents: DataFrame, length: int = 20, doc_id: str = "doc_id
         texts, bounds = [], own.words.bounds
         removed = np.diff(np.append(0, np.cumsum(~kept))[bounds])
         for i, value in enumerate(own.table["text"]):
-            words = (value.as_py() or "").encode().split()
-            texts.append(b" ".join(compress(words, kept[bounds[i] : bounds[i + 1]].tolist()) if removed[i] else words).decode())
-        return pa.table([own.table["id"], texts, own.words.counts, removed], schema=_KEPT)
+            whole, part = (value.as_py() or "").encode(), slice(bounds[i], bounds[i + 1])
+            if keep_layout:
+                whole = _cut(whole, own.words.starts[part] - own.words.offsets[i], kept[part]) if removed[i] else whole
+            else:
+                whole = b" ".join(compress(whole.split(), kept[part].tolist()))
+            texts.append(whole.decode())
+        columns = {"id": own.table["id"], "text": pa.array(texts, pa.string()), "n_words": own.words.counts, "n_removed": removed}
+        return pa.table(columns | {name: own.table[name] for name in names})
 
     anchors = answered(blocks.groupBy("block").applyInArrow(ask_anchors, PACKET), repeated)
     windows = answered(blocks.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, PACKET), seen_before)
-    kept = blocks.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(keep, "id long, text string, n_words long, n_removed long")
-    return kept.select(F.col("id").alias(doc_id), F.col("text").alias(text), "n_words", "n_removed")
+    schema = ", ".join(["id long, text string, n_words long, n_removed long", *(f"{name} {blocks.schema[name].dataType.simpleString()}" for name in names)])
+    kept = blocks.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(keep, schema)
+    return kept.select(F.col("id").alias(doc_id), F.col("text").alias(text), "n_words", "n_removed", *(F.col(name).alias(c) for c, name in zip(carry, names, strict=True)))
