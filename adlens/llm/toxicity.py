@@ -81,18 +81,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.votes(texts) @ self.weights + self.bias)))
 
 
-def choose_voters(examples: pa.RecordBatch) -> np.ndarray:
-    """Words and word beginnings seen far more often in toxic examples than in clean ones; columns text and toxic."""
-    share = (pc.sum(examples["toxic"]).as_py() + 1) / (len(examples) + 2)
-    held = []
-    for part in slices(examples.filter(pc.equal(examples["toxic"], 1))):
+def _in_toxic(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that enough toxic examples hold, sorted, and how many hold each."""
+    held = [np.zeros(0, np.uint64)]
+    for part in slices(texts):
         for hashes, text_of in _terms(part["text"]):
             order = np.lexsort((hashes, text_of))
             fresh = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))[: len(order)]
             held.append(hashes[order[fresh]])
-    terms, bad = np.unique(np.concatenate(held), return_counts=True)
-    terms, bad = terms[bad >= LEAST_TEXTS], bad[bad >= LEAST_TEXTS]
-    seen = sum(np.bincount(_holders(part["text"], terms)[1], minlength=len(terms)) for part in slices(examples))
+    terms, count = np.unique(np.concatenate(held), return_counts=True)
+    return terms[count >= LEAST_TEXTS], count[count >= LEAST_TEXTS]
+
+
+def choose_voters(examples: DataFrame, share: float) -> np.ndarray:
+    """Terms seen far more often in toxic examples than in clean ones; `share` of the examples are toxic.
+
+    Only the toxic texts come to the driver; the tasks count the terms in all examples.
+    """
+    found = examples.where("toxic = 1").select("text").toArrow().combine_chunks()
+    terms, bad = _in_toxic(found.to_batches()[0]) if len(found) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(terms), np.int64)
+        for part in (part for whole in batches for part in slices(whole)):
+            seen += np.bincount(_holders(part["text"], terms)[1], minlength=len(terms))
+        yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], names=["seen"])
+
+    seen = np.zeros(len(terms), np.int64)
+    for row in examples.select("text").mapInArrow(count, "seen binary").toLocalIterator():
+        seen += np.frombuffer(row.seen, np.int64)
     gain = np.where(bad > seen * (1 + share) / 2, bad * np.log((bad + share) / (seen + 1) / share), 0)
     best = np.argsort(-gain, kind="stable")[:MOST_VOTERS]
     return np.sort(terms[best[gain[best] > 0]])
@@ -100,28 +117,30 @@ def choose_voters(examples: pa.RecordBatch) -> np.ndarray:
 
 def label_model(votes: np.ndarray, given: np.ndarray, turns: int = 20) -> np.ndarray:
     """Chance that each text is toxic, from correlated votes and the given labels."""
-    votes = np.concatenate([votes, given[:, None]], axis=1).astype(np.float64)
-    chance = np.clip(given * 0.9 + 0.05, 0, 1)
+    votes = np.concatenate([votes, given[:, None]], axis=1).astype(np.float32)
+    n, together = len(votes), (votes.T @ votes).astype(np.float64)
+    chance = given * 0.9 + 0.05
     for _ in range(turns):
-        share = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
-        rates = [(w @ votes + 0.1) / (w.sum() + 1) for w in (chance, 1 - chance)]
-        # Covariance of the votes within each class: voters that speak up together share their weight.
-        within = sum((votes - r).T @ ((votes - r) * w[:, None]) for r, w in zip(rates, (chance, 1 - chance), strict=True)) / len(votes)
+        parts = [chance, 1 - chance]
+        sizes = [w.sum() + 1e-6 for w in parts]
+        rates = [(w.astype(np.float32) @ votes) / size for w, size in zip(parts, sizes, strict=True)]
+        # Covariance of the votes within the classes: voters that speak up together share their weight.
+        within = (together - sum(size * np.outer(r, r) for r, size in zip(rates, sizes, strict=True))) / n
         within[np.diag_indices_from(within)] += LEAST_VARIANCE
         weights = np.linalg.solve(within, rates[0] - rates[1])
-        total = votes @ weights - (rates[0] + rates[1]) @ weights / 2 + np.log(share / (1 - share))
+        total = votes @ weights.astype(np.float32) - (rates[0] + rates[1]) @ weights / 2 + np.log(sizes[0] / sizes[1])
         chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
     return chance
 
 
 def train_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 0.1, turns: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps; only the weights are held back, not the bias."""
-    rows = np.concatenate([votes, np.ones((len(votes), 1))], axis=1).astype(np.float64)
+    rows = np.concatenate([votes, np.ones((len(votes), 1))], axis=1).astype(np.float32)
     weights, hold = np.zeros(rows.shape[1]), np.append(np.full(votes.shape[1], ridge), 1e-6)
     for _ in range(turns):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        bend = (rows * (chance * (1 - chance) + 1e-6)[:, None]).T @ rows + np.diag(hold)
-        weights += np.linalg.solve(bend, rows.T @ (target - chance) - hold * weights)
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights.astype(np.float32), -30, 30)))
+        bend = (rows * (chance * (1 - chance) + 1e-6).astype(np.float32)[:, None]).T @ rows + np.diag(hold)
+        weights += np.linalg.solve(bend, (target - chance).astype(np.float32) @ rows - hold * weights)
     return weights[:-1], float(weights[-1])
 
 
@@ -133,13 +152,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     held = labels.where(F.col(label).isNotNull()).select(doc_id, label)
     share = min(1.0, sample_rows / max(1, held.count()))
     chosen = held.where(F.pmod(F.xxhash64(doc_id, F.lit(label)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    found = documents.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("text", F.col(label).cast("long").alias("toxic")).toArrow()
-    examples = pa.record_batch([column.combine_chunks() for column in found.columns], names=found.column_names)
-    toxic = examples["toxic"].to_numpy()
-    if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.5 / (len(toxic) + 0.5))))
-    model = ToxicityModel(choose_voters(examples), np.zeros(0), 0.0)
-    votes = np.concatenate([model.votes(part["text"]) for part in slices(examples)])
+    rows, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum(F.col(label).cast("long")), F.lit(0))).first()
+    if not n_toxic:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.5 / (rows + 0.5))))
+    examples = documents.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("text", F.col(label).cast("long").alias("toxic"))
+    model = ToxicityModel(choose_voters(examples, (n_toxic + 1) / (rows + 2)), np.zeros(0), 0.0)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for whole in batches for part in slices(whole)):
+            bits = [x.tobytes() for x in np.packbits(model.votes(part["text"]) > 0, axis=1)]
+            yield pa.record_batch([part["toxic"], pa.array(bits, pa.binary())], names=["toxic", "votes"])
+
+    found = examples.mapInArrow(vote, "toxic long, votes binary").toArrow()
+    bits = np.frombuffer(b"".join(found["votes"].to_pylist()), np.uint8).reshape(len(found), -(-len(model.voters) // 8))
+    votes, toxic = np.unpackbits(bits, axis=1, count=len(model.voters)), found["toxic"].to_numpy()
     model.weights, model.bias = train_classifier(votes, label_model(votes, toxic))
     return model
 
