@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "purge":
         daily_batch.purge_batch(spark, args.database, args.date)
     else:
-        daily_batch.stored_batches(spark, args.database).orderBy("table", "batch_date").show(1000, truncate=False)
+        for stored in daily_batch.stored_batches(spark, args.database).orderBy("table", "batch_date").toLocalIterator():
+            print(*stored, sep="\t")
     return 0
 
 

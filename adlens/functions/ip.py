@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGIT_PARTS = r"\A[0-9]+(\.[0-9]+)*\z"
 _DOTTED_QUAD = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
@@ -24,7 +23,9 @@ def ipv4_to_long(ip: Column | str) -> Column:
         F.lit(0).cast("long"),
         lambda acc, part: F.shiftleft(acc, 8).bitwiseOR(part.try_cast("long")),
     )
-    return F.when(ip.rlike(_DIGIT_PARTS), folded)
+    # Plain tests, without a repeated group: these take any length of text in one pass.
+    empty_part = (ip == "") | ip.startswith(".") | ip.endswith(".") | ip.contains("..")
+    return F.when(~empty_part & ~ip.rlike("[^0-9.]"), folded)
 
 
 def is_dotted_quad(ip: Column | str) -> Column:

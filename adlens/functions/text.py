@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, which JVM String.trim removes from both ends.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_CONTROL = "".join(map(chr, range(0x21)))
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -35,7 +35,11 @@ def split_tokens(text: Column | str, separator: str = ",") -> Column:
     """
     text = _col(text)
     sep = _java_quote(separator)
-    stripped = F.regexp_replace(text, f"(?:{sep})+\\z", "")
+    # Both ways pass over a long run of separators once.
+    if len(separator) == 1:
+        stripped = F.rtrim(text, F.lit(separator))
+    else:
+        stripped = F.regexp_replace(text, f"(?<!{sep})(?:{sep})++\\z", "")
     empty = F.array().cast("array<string>")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
@@ -52,7 +56,7 @@ def token_count(text: Column | str, separator: str = ",") -> Column:
 
 def trim_control(text: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends, like JVM ``trim``."""
-    return F.regexp_replace(_col(text), _CONTROL_EDGES, "")
+    return F.btrim(_col(text), F.lit(_CONTROL))
 
 
 def field_at(text: Column | str, separator: str, index: int, trim: bool = False) -> Column:

@@ -25,6 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.session import checkpoint_root
 from adlens.operators.lookup import broadcast_if_small, one_row_per_key
 
 DEFAULT_BUCKETS = 3
@@ -106,11 +107,17 @@ def replace_contents(
     overwritten from it only after that write has succeeded, so a failed run
     leaves the old contents in place.  The table is created when absent.
     """
-    checked = check_keys(rows, key, required)
-    staging = _staging_name(name)
+    checkpoint_root(spark)
+    checked = check_keys(rows.checkpoint(), key, required)  # the rows are computed once, then split
     if quarantine is not None:
         checked.rejects.write.mode("errorifexists").parquet(quarantine)
-    _write_bucketed(checked.rows, staging, key, buckets)
+    _swap_in(spark, name, checked.rows, key, buckets)
+
+
+def _swap_in(spark: SparkSession, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> None:
+    """Store rows whose keys are known to be unique, then overwrite the table from them."""
+    staging = _staging_name(name)
+    _write_bucketed(rows, staging, key, buckets)
     if not spark.catalog.tableExists(name):
         _write_bucketed(spark.table(staging).limit(0), name, key, buckets)
     columns = ", ".join(f"`{c}`" for c in spark.table(name).columns)
@@ -163,7 +170,7 @@ def update_existing(
             for c in table.columns
         ]
     )
-    replace_contents(spark, name, merged, key, buckets=buckets)
+    _swap_in(spark, name, merged, key, buckets)
 
 
 def upsert(
@@ -179,7 +186,7 @@ def upsert(
     table = spark.table(name)
     incoming = latest.select(*table.columns)
     kept = table.join(broadcast_if_small(incoming.select(*key)), list(key), "left_anti")
-    replace_contents(spark, name, kept.unionByName(incoming), key, buckets=buckets)
+    _swap_in(spark, name, kept.unionByName(incoming), key, buckets)
 
 
 def rename_table(spark: SparkSession, old: str, new: str) -> None:

@@ -4,9 +4,9 @@ A day of raw log landing as a few unsplittable files (compressed JSON, or
 Parquet written as one row group) is read by as many tasks as there are
 files, whatever the cluster size.  Before expensive per-row work
 (address parsing, the range join, wide writes), such an input is spread
-round-robin over the session's default parallelism.  A scan that already
-has at least that many partitions, as any large input does, is left as it
-is, so no shuffle is added at scale.  Spark sorts rows before a round-robin
+round-robin over the session's default parallelism.  A scan that keeps
+more than a quarter of the cores busy, as any large input does, is left as
+it is, so no shuffle is added at scale.  Spark sorts rows before a round-robin
 repartition, so a recomputed task after a lost executor sends every row to
 the same place again.
 """
@@ -15,15 +15,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: An input is spread when its partitions would keep at most one core in this many busy.
+IDLE_SHARE = 4
+
 
 def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
-    """``df`` spread over the default parallelism when it has fewer partitions; else unchanged.
+    """``df`` spread over the default parallelism when it would leave most cores idle; else unchanged.
 
     Streaming inputs are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * IDLE_SHARE <= target:
         return df.repartition(target)
     return df

@@ -1,17 +1,17 @@
 """Range (interval) join of points against inclusive ``[start, end]`` ranges.
 
 A join on ``start <= point <= end`` has no equality key, so Spark would plan
-it as a nested loop over every point and range.  Here each range is expanded
-to the fixed-width bins it touches and points join on their single bin, with
-the ``between`` test kept in the join condition.  A point lies in exactly one
-bin, so every matching range is found once, overlapping ranges still give one
-row each, and left-join misses survive with NULL range columns.
+it as a nested loop over every point and range.  Here each range gets a bin
+width that fits its length, so it touches at most two bins however long it
+is.  The ranges of a bin are gathered into one array.  Points are joined to
+their one bin of each width in use, and the arrays are then filtered with
+the exact ``between`` test.  Overlapping ranges still give one row each, and
+left-join misses survive with NULL range columns.
 
-The expanded range side is measured (rows and bytes) before planning: within
-the limits it is broadcast and the large point side is never
-shuffled (so a hot address cannot skew anything); above it the join
-falls back to a shuffled equi-join on the bin, where adaptive execution
-splits skewed bins.
+The range side is measured (rows and bytes) before planning: within the
+limits it is broadcast and the large point side is never shuffled (so a hot
+address cannot skew anything); above it the joins fall back to shuffled
+equi-joins on the bin, where adaptive execution splits skewed bins.
 """
 
 from __future__ import annotations
@@ -21,19 +21,31 @@ from pyspark.sql import functions as F
 
 from adlens.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, fits_broadcast
 
-DEFAULT_BIN_BITS = 16
+DEFAULT_BIN_BITS = 8
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+_POINT = "__point_value"
+_WIDTH = "__bin_bits"
 _BIN = "__range_bin"
-_POINT_BIN = "__point_bin"
+
+
+def bin_widths(narrowest: int) -> list[int]:
+    """Bits of the bin widths on offer, from the narrowest to one that holds any 64-bit range."""
+    return [*range(narrowest, 33, 4), 40, 48, 63]
 
 
 def expand_to_bins(ranges: DataFrame, start: str, end: str, bin_bits: int = DEFAULT_BIN_BITS) -> DataFrame:
-    """One row per (range, bin) it covers; ranges with NULL or inverted bounds are dropped."""
-    return ranges.where(F.col(start) <= F.col(end)).withColumn(
-        _BIN,
-        F.explode(F.sequence(F.shiftright(F.col(start), bin_bits), F.shiftright(F.col(end), bin_bits))),
-    )
+    """One row per range and bin it touches, at most two; ranges with NULL or inverted bounds are dropped."""
+    length = F.try_subtract(F.col(end), F.col(start))
+    *widths, widest = bin_widths(bin_bits)
+    bits = F.lit(widest)
+    bins = F.array(*(F.shiftright(F.col(c), widest) for c in (start, end)))
+    for width in reversed(widths):
+        fits = length < (1 << width)
+        bits = F.when(fits, width).otherwise(bits)
+        bins = F.when(fits, F.array(*(F.shiftright(F.col(c), width) for c in (start, end)))).otherwise(bins)
+    usable = ranges.where(F.col(start) <= F.col(end))
+    return usable.withColumn(_WIDTH, bits).withColumn(_BIN, F.explode(F.array_distinct(bins)))
 
 
 def range_join(
@@ -52,24 +64,27 @@ def range_join(
     ``how`` is ``left`` (unmatched points kept with NULL range columns) or
     ``inner``.  ``point`` is a column or expression of ``points``; the range
     columns are appended to the point columns.  Column names of the two sides
-    must not collide.
+    must not collide.  ``bin_bits`` sets the narrowest bins.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"range_join supports 'left' and 'inner', not {how!r}")
     clash = set(points.columns) & set(ranges.columns)
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
-    point_col = F.col(point) if isinstance(point, str) else point
     binned = expand_to_bins(ranges, start, end, bin_bits)
-    if fits_broadcast(binned, max_broadcast_rows, max_broadcast_bytes):
-        binned = F.broadcast(binned)
-    keyed = points.withColumn(_POINT_BIN, F.shiftright(point_col, bin_bits)).withColumn(
-        "__point_value", point_col
-    )
-    cond = (
-        (keyed[_POINT_BIN] == binned[_BIN])
-        & (keyed["__point_value"] >= binned[start])
-        & (keyed["__point_value"] <= binned[end])
-    )
-    joined = keyed.join(binned, cond, how)
-    return joined.drop(_POINT_BIN, "__point_value", _BIN)
+    small = fits_broadcast(binned, max_broadcast_rows, max_broadcast_bytes)
+    used = sorted(row[0] for row in binned.select(_WIDTH).distinct().collect())  # one row per width on offer at most
+    grouped = binned.groupBy(_WIDTH, _BIN).agg(F.collect_list(F.struct(*ranges.columns)).alias("__ranges"))
+
+    joined = points.withColumn(_POINT, F.col(point) if isinstance(point, str) else point)
+    none = F.array().cast(grouped.schema["__ranges"].dataType)
+    found = none
+    for width in used:
+        bins = grouped.where(F.col(_WIDTH) == width).select(F.col(_BIN).alias(f"{_BIN}_{width}"), F.col("__ranges").alias(f"__ranges_{width}"))
+        key = F.shiftright(F.col(_POINT), width) == F.col(f"{_BIN}_{width}")
+        joined = joined.join(F.broadcast(bins) if small else bins, key, "left")
+        found = F.concat(found, F.coalesce(F.col(f"__ranges_{width}"), none))
+    holding = F.filter(found, lambda r: (F.col(_POINT) >= r[start]) & (F.col(_POINT) <= r[end]))
+    each = F.explode_outer if how == "left" else F.explode
+    matched = joined.select(*(F.col(f"`{c}`") for c in points.columns), each(holding).alias("__range"))
+    return matched.select(*(F.col(f"`{c}`") for c in points.columns), *(F.col("__range")[c].alias(c) for c in ranges.columns))

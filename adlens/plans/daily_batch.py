@@ -88,7 +88,8 @@ def _overwrite_day(spark: SparkSession, name: str, rows: DataFrame, batch_date:
 def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Overwrite every ``batch_date`` present in ``rows`` in one write (dynamic partitions)."""
     _ensure_table(spark, name, rows)
-    ordered = rows.select(*spark.table(name).columns)
+    # Rows of a day meet in a few tasks of full size, so a day gets a few files whatever the number of tasks.
+    ordered = rows.select(*spark.table(name).columns).hint("rebalance", "batch_date")
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
 
 

@@ -77,8 +77,11 @@ def daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct(column: str) -> Column:
-    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("long")
+    """Estimated number of distinct non-NULL texts, from a mergeable HyperLogLog sketch.
+
+    Sketches pass over empty texts, so every text gets a character in front.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), HLL_LG_K)).cast("long")
 
 
 def daily_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +135,8 @@ def raw_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     target = scratch_dir(spark, "raw_log_checked")
     checked.write.partitionBy("status").parquet(target)
-    quarantine = spark.read.parquet(f"{target}/status=quarantine")
+    # The schema is given, as a log without bad rows leaves no quarantine folder.
+    quarantine = spark.read.schema(checked.schema).parquet(target).where("status = 'quarantine'")
     return (
         quarantine.select("dt", F.explode("problems").alias("reason"))
         .groupBy("dt", "reason")

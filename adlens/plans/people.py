@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from adlens.schemas import PERSON_SCHEMA
 from adlens.session import scratch_dir
-from adlens.sources.files import load_by_format, read_json, read_table, write_json, write_lines, write_parquet
+from adlens.sources.files import load_by_format, read_json, read_lines, read_table, write_json, write_lines, write_parquet
 from adlens.sources.parsers import (
     parse_hobby_lines,
     parse_person_lines,
@@ -110,7 +110,7 @@ def person_names_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trimmed name of every line as a text folder, replacing it, and read the lines back."""
     target = scratch_dir(spark, "person_names")
     write_lines(person_names(read_table(spark, data_dir, "person_line")), target)
-    return spark.read.text(target)
+    return read_lines(spark, target, line_sep="\n")
 
 
 def hobby_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from adlens.operators.ordering import with_file_position
 from adlens.operators.ranking import top_k
 from adlens.operators.words import word_count as count_words
 from adlens.session import scratch_dir
-from adlens.sources.files import pair_lines, read_table
+from adlens.sources.files import pair_lines, read_lines, read_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def word_count_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sorted counts as text and read the lines back with their global position."""
     target = scratch_dir(spark, "word_counts_text")
     write_sorted_counts(word_count(spark, data_dir), target)
-    lines = with_file_position(spark.read.text(target))
+    lines = with_file_position(read_lines(spark, target, line_sep="\n"))
     return lines.select("pos", F.col("value").alias("line"))
 
 

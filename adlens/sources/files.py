@@ -17,9 +17,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, in a single ``value`` column."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """One row per line, in a single ``value`` column.
+
+    Lines end at any usual line break, or only at ``line_sep``; pass ``"\\n"`` to read back
+    lines that this library wrote, which may hold carriage returns.
+    """
+    return spark.read.text(path, lineSep=line_sep)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -46,7 +50,7 @@ def load_by_format(
 
 def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a single string column as a text folder."""
-    df.write.mode(mode).text(path)
+    df.write.mode(mode).text(path, lineSep="\n")
 
 
 def pair_lines(key: str, count: str) -> Column:

@@ -68,6 +68,11 @@ def _wall_clock_as_utc(ts: Column) -> Column:
     )
 
 
+def _hour_of(ts: Column) -> Column:
+    """The full hour of a zone-less time, itself without a zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_counts_watermarked_stream(log: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Events per closed one-hour window and request mode.
 
@@ -85,7 +90,7 @@ def hourly_counts_watermarked_stream(log: DataFrame, lateness: str = "2 hours")
         .groupBy(F.window("ts", "1 hour"), "requestmode")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.max(F.date_trunc("hour", F.col("local_ts"))).alias("window_start"),
+            F.max(_hour_of(F.col("local_ts"))).alias("window_start"),
         )
     )
     return counts.select(
