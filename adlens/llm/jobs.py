@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import session
 from adlens.llm import decontamination, jaccard_join, license_scan, lm_scores, mixing, page_text, quality_rules, substring_dedup, toxicity, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
-DOMAIN = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
 MIXTURE = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
 
 
+def domain() -> Column:
+    """The domain of a document: the crawl, or one of the curated sources."""
+    return F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -37,7 +41,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents to read, and how often, for half the corpus at the target weights of domain, language and source."""
-    documents = _table(spark, data_dir, "documents").withColumn("domain", DOMAIN)
+    documents = _table(spark, data_dir, "documents").withColumn("domain", domain())
     return mixing.mix_sources(documents, ["domain", "lang", "source"], MIXTURE, budget=0.5, max_epochs=4)
 
 

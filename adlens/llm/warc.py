@@ -42,7 +42,7 @@ def _record(date: str) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
     def urn(page_id: str) -> Column:
-        return F.format_string("<urn:page:%d>", F.col(page_id))
+        return F.when(F.col(page_id).isNotNull(), F.format_string("<urn:page:%d>", F.col(page_id)))
 
     again = F.col("refers_to").isNotNull()
     block = F.when(again, F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), F.col("payload")))

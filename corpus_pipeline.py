@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens import session
 from adlens.llm import decontamination, jaccard_join, mixing, substring_dedup, toxicity
-from adlens.llm.jobs import DOMAIN, MIXTURE
+from adlens.llm.jobs import MIXTURE, domain
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """How often to read each document for a corpus of the same size at the target weights."""
-    return mixing.mix_sources(docs.withColumn("domain", DOMAIN), ["domain", "lang", "source"], MIXTURE, budget=1.0, max_epochs=4)
+    return mixing.mix_sources(docs.withColumn("domain", domain()), ["domain", "lang", "source"], MIXTURE, budget=1.0, max_epochs=4)
 
 
 STAGES = [
