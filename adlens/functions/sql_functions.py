@@ -21,8 +21,8 @@ def register_item_count(spark: SparkSession, name: str = "hobby_num") -> str:
         RETURN CASE
             WHEN text IS NULL THEN NULL
             WHEN text = '' THEN 1
-            WHEN regexp_replace(text, ',+$', '') = '' THEN 0
-            ELSE size(split(regexp_replace(text, ',+$', ''), ',', -1))
+            WHEN trim(TRAILING ',' FROM text) = '' THEN 0
+            ELSE size(split(trim(TRAILING ',' FROM text), ',', -1))
         END
         """
     )

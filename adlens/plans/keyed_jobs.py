@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import keyed
-from adlens.plans.ad_reports import AREA_REPORT_SQL, area_report
+from adlens.plans.ad_reports import APP_REPORT_SQL, AREA_REPORT_SQL, app_report, area_report
 from adlens.plans.etl import DEFAULT_BATCH_DATE
 from adlens.session import scratch_database, scratch_dir
 from adlens.sources.files import read_table
@@ -13,6 +13,7 @@ from adlens.schemas import REPORT_MEASURES
 
 WORD_KEY = ["word"]
 AREA_KEY = ["provincename", "cityname"]
+APP_KEY = ["appid", "appname"]
 
 
 def build_word_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
@@ -78,6 +79,21 @@ def keyed_table_replace(spark: SparkSession, data_dir: str, batch_date: str = DE
     return spark.table(name)
 
 
+def app_report_keyed_replace(
+    spark: SparkSession, data_dir: str, batch_date: str = DEFAULT_BATCH_DATE, name: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The keyed app report table after replacing it with one day's report.
+
+    Rows with any NULL column, such as an app without a name, are written to ``quarantine``.
+    By default both the table and the quarantine are new.
+    """
+    name = name or f"{scratch_database(spark, 'app_replace')}.app_stat"
+    quarantine = quarantine or scratch_dir(spark, "app_stat_rejects")
+    report = app_report(spark, data_dir, batch_date)
+    keyed.replace_contents(spark, name, report, APP_KEY, required=report.columns, quarantine=quarantine)
+    return spark.table(name)
+
+
 KEYED_TABLE_CREATE_SQL = "SELECT word, cnt FROM word_cnt"
 KEYED_TABLE_RENAME_SQL = KEYED_TABLE_CREATE_SQL
 
@@ -108,3 +124,8 @@ KEYED_TABLE_REPLACE_SQL = f"""
 SELECT * FROM ({AREA_REPORT_SQL}) r
 WHERE provincename IS NOT NULL AND cityname IS NOT NULL AND ad_consumption IS NOT NULL AND ad_cost IS NOT NULL
   AND bid_success_rate IS NOT NULL AND ad_click_rate IS NOT NULL"""
+
+APP_REPORT_KEYED_REPLACE_SQL = f"""
+SELECT * FROM ({APP_REPORT_SQL}) r
+WHERE appid IS NOT NULL AND appname IS NOT NULL AND ad_consumption IS NOT NULL AND ad_cost IS NOT NULL
+  AND bid_success_rate IS NOT NULL AND ad_click_rate IS NOT NULL"""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.schemas import PERSON_SCHEMA
-from adlens.session import scratch_dir
+from adlens.functions.sql_functions import register_item_count
+from adlens.session import scratch_database, scratch_dir
+from adlens.sources.catalog import save_as_table
 from adlens.sources.files import load_by_format, read_json, read_lines, read_table, write_json, write_lines, write_parquet
 from adlens.sources.parsers import (
     parse_hobby_lines,
@@ -118,6 +120,21 @@ def hobby_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_hobby_lines(read_table(spark, data_dir, "hobby_line"))
 
 
+def hobbies_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and hobbies per name, from an SQL statement that calls the registered hobby counter."""
+    counter = register_item_count(spark)
+    parse_hobby_lines(read_table(spark, data_dir, "hobby_line")).createOrReplaceTempView("hobby_lists")
+    return spark.sql(f"SELECT name, count(*) AS lines, sum({counter}(hobbies)) AS hobby_total FROM hobby_lists GROUP BY name")
+
+
+def catalog_insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of person ids and names after an SQL insert of one literal row."""
+    name = f"{scratch_database(spark, 'insert_values')}.person_name"
+    save_as_table(read_table(spark, data_dir, "person").select(F.col("person_id").alias("id"), "name"), name)
+    spark.sql(f"INSERT INTO {name} VALUES (1, 'John')")
+    return spark.table(name)
+
+
 PEOPLE_AGE_FILTER_SQL = "SELECT person_id, name, age FROM person WHERE age > 21"
 PEOPLE_AGE_PLUS_SQL = "SELECT person_id, name, age + 10 AS age_plus_10 FROM person"
 PEOPLE_GROUP_BY_AGE_SQL = 'SELECT age, count(*) AS "count" FROM person GROUP BY age'
@@ -153,3 +170,8 @@ SELECT string_split(line, '###')[1] AS name,
                  WHEN rtrim(string_split(line, '###')[2], ',') = '' THEN 0
                  ELSE len(string_split(rtrim(string_split(line, '###')[2], ','), ',')) END AS INTEGER) AS hobby_num
 FROM hobby_line"""
+
+HOBBIES_PER_PERSON_SQL = f"""
+SELECT name, count(*) AS lines, CAST(sum(hobby_num) AS BIGINT) AS hobby_total FROM ({HOBBY_COUNT_SQL}) GROUP BY name"""
+
+CATALOG_INSERT_VALUES_SQL = "SELECT person_id AS id, name FROM person UNION ALL SELECT 1, 'John'"

@@ -24,7 +24,7 @@ JOBS = [
     (people, "people_flatten_info"), (people, "people_conform"), (people, "city_group_having"),
     (people, "people_json_export"), (people, "people_json_to_parquet"), (people, "table_load_by_format"),
     (people, "person_line_parse"), (people, "person_line_parse_strict"), (people, "people_age_between"),
-    (people, "person_names_text_export"), (people, "hobby_count"),
+    (people, "person_names_text_export"), (people, "hobby_count"), (people, "hobbies_per_person"), (people, "catalog_insert_values"),
     (postal, "postal_filter_state"), (postal, "postal_large_renamed"), (postal, "postal_top_k"),
     (postal, "postal_top_k_sql"), (postal, "postal_parquet_export"),
     (org, "emp_dept_join"), (org, "emp_dept_broadcast_join"), (org, "emp_count_by_dept"),
@@ -35,6 +35,7 @@ JOBS = [
     (log_stats, "table_row_counts"), (log_stats, "rule_overlap_check"),
     (keyed_jobs, "keyed_table_create"), (keyed_jobs, "keyed_insert_new"), (keyed_jobs, "keyed_update_existing"),
     (keyed_jobs, "keyed_upsert"), (keyed_jobs, "keyed_table_rename"), (keyed_jobs, "keyed_table_replace"),
+    (keyed_jobs, "app_report_keyed_replace"),
     (daily_batch, "daily_ad_batch"), (daily_batch, "batch_rerun"), (daily_batch, "batch_purge"),
     (streaming_jobs, "stream_word_count"), (streaming_jobs, "stream_daily_uv"),
     (streaming_jobs, "stream_area_funnel"),
