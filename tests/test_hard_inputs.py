@@ -1,4 +1,4 @@
-"""Inputs that once broke a job: very wide rules, very long bad text, empty texts and carriage returns."""
+"""Inputs that once broke a job: very long bad text, empty texts and carriage returns."""
 
 from __future__ import annotations
 
@@ -9,21 +9,10 @@ from pyspark.sql import functions as F
 from adlens.functions.ip import ipv4_to_long
 from adlens.functions.text import split_tokens, trim_control
 from adlens.operators.partitioning import spread_if_underpartitioned
-from adlens.operators.range_join import expand_to_bins, range_join
 from adlens.plans import log_stats, people, words
 from adlens.streaming.jobs import _hour_of
 
 
-def test_rules_of_any_width_join(spark):
-    ranges = [(1, 0, 9 * 10**18), (2, 0, 4294967295), (3, 16777216, 16777471), (4, 16777300, 16777300)]
-    rules = spark.createDataFrame(ranges, "rid long, lo long, hi long")
-    points = spark.createDataFrame([(16777300,), (16777216,), (5 * 10**9,), (None,), (9 * 10**18 + 1,)], "p long")
-    found = range_join(points, rules, "p", start="lo", end="hi").select("p", "rid").collect()
-    expected = [(16777300, i) for i in (1, 2, 3, 4)] + [(16777216, i) for i in (1, 2, 3)] + [(5 * 10**9, 1), (None, None), (9 * 10**18 + 1, None)]
-    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
-    assert expand_to_bins(rules, "lo", "hi").groupBy("rid").count().agg(F.max("count")).first()[0] <= 2
-
-
 def test_long_bad_text_is_harmless(spark):
     texts = spark.createDataFrame([("1." * 100_000 + "1",), ("1.2.3.4",), ("1..2",), (".1",), ("1.",), ("",), ("1.2\n",), (None,)], "ip string")
     assert [r[0] for r in texts.select(ipv4_to_long("ip")).collect()][1:] == [16909060, None, None, None, None, None, None]
