@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -42,8 +42,8 @@ def one_row_per_key(
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of ``df``, measured in one aggregation.
+def measured_size(df: DataFrame, *also: Column) -> tuple:
+    """(rows, bytes) of ``df``, and any further aggregates asked for, in one aggregation.
 
     Bytes are the UTF-8 length of every text value plus a fixed width for
     every other value, an upper estimate of what a broadcast ships for flat
@@ -54,8 +54,8 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     row_bytes = F.lit(other * _FIXED_WIDTH_BYTES)
     for c in text:
         row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-    measured = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
-    return int(measured["rows"]), int(measured["bytes"] or 0)
+    rows, size, *further = df.agg(F.count(F.lit(1)), F.sum(row_bytes), *also).first()
+    return int(rows), int(size or 0), *further
 
 
 def fits_broadcast(

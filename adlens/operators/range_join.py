@@ -7,6 +7,11 @@ the ``between`` test kept in the join condition.  A point lies in exactly one
 bin, so every matching range is found once, overlapping ranges still give one
 row each, and left-join misses survive with NULL range columns.
 
+A range too long for the narrowest bins takes a wider bin width, so it never
+touches more than about a thousand bins.  When several widths are in use, the
+ranges of a bin are gathered into an array, points look up their bin of each
+width, and the arrays are filtered with the ``between`` test.
+
 The expanded range side is measured (rows and bytes) before planning: within
 the limits it is broadcast and the large point side is never
 shuffled (so a hot address cannot skew anything); above it the join
@@ -19,21 +24,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, fits_broadcast
+from adlens.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, measured_size
 
 DEFAULT_BIN_BITS = 16
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+# Each bin width is 2^10 times the one before, which bounds the bins a range touches.
+_WIDTH_STEP = 10
+
+_WIDTH = "__bin_bits"
 _BIN = "__range_bin"
 _POINT_BIN = "__point_bin"
+_POINT = "__point_value"
 
 
 def expand_to_bins(ranges: DataFrame, start: str, end: str, bin_bits: int = DEFAULT_BIN_BITS) -> DataFrame:
     """One row per (range, bin) it covers; ranges with NULL or inverted bounds are dropped."""
-    return ranges.where(F.col(start) <= F.col(end)).withColumn(
-        _BIN,
-        F.explode(F.sequence(F.shiftright(F.col(start), bin_bits), F.shiftright(F.col(end), bin_bits))),
-    )
+    *widths, widest = range(bin_bits, 63, _WIDTH_STEP)
+    length = F.try_subtract(F.col(end), F.col(start))
+    bits = F.lit(widest)
+    for width in reversed(widths):
+        bits = F.when(length < 1 << (width + _WIDTH_STEP), width).otherwise(bits)
+    sized = ranges.where(F.col(start) <= F.col(end)).withColumn(_WIDTH, bits)
+    first, last = (F.call_function("shiftright", F.col(c), F.col(_WIDTH)) for c in (start, end))
+    return sized.withColumn(_BIN, F.explode(F.sequence(first, last)))
 
 
 def range_join(
@@ -52,24 +66,47 @@ def range_join(
     ``how`` is ``left`` (unmatched points kept with NULL range columns) or
     ``inner``.  ``point`` is a column or expression of ``points``; the range
     columns are appended to the point columns.  Column names of the two sides
-    must not collide.
+    must not collide.  ``bin_bits`` sets the narrowest bins.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"range_join supports 'left' and 'inner', not {how!r}")
     clash = set(points.columns) & set(ranges.columns)
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
-    point_col = F.col(point) if isinstance(point, str) else point
+    keyed = points.withColumn(_POINT, F.col(point) if isinstance(point, str) else point)
     binned = expand_to_bins(ranges, start, end, bin_bits)
-    if fits_broadcast(binned, max_broadcast_rows, max_broadcast_bytes):
+    rows, size, widths = measured_size(binned, F.collect_set(_WIDTH))
+    small = rows <= max_broadcast_rows and size <= max_broadcast_bytes
+    if len(widths) > 1:
+        return _join_by_widths(keyed, binned, sorted(widths), start, end, how, small)
+    binned = binned.drop(_WIDTH)
+    if small:
         binned = F.broadcast(binned)
-    keyed = points.withColumn(_POINT_BIN, F.shiftright(point_col, bin_bits)).withColumn(
-        "__point_value", point_col
-    )
+    keyed = keyed.withColumn(_POINT_BIN, F.shiftright(_POINT, widths[0] if widths else bin_bits))
     cond = (
         (keyed[_POINT_BIN] == binned[_BIN])
-        & (keyed["__point_value"] >= binned[start])
-        & (keyed["__point_value"] <= binned[end])
+        & (keyed[_POINT] >= binned[start])
+        & (keyed[_POINT] <= binned[end])
     )
-    joined = keyed.join(binned, cond, how)
-    return joined.drop(_POINT_BIN, "__point_value", _BIN)
+    return keyed.join(binned, cond, how).drop(_POINT_BIN, _POINT, _BIN)
+
+
+def _join_by_widths(
+    keyed: DataFrame, binned: DataFrame, widths: list[int], start: str, end: str, how: str, small: bool
+) -> DataFrame:
+    """The join for ranges of several bin widths: one lookup per width, then one row per range found."""
+    columns = [c for c in binned.columns if c not in (_WIDTH, _BIN)]
+    by_bin = binned.groupBy(_WIDTH, _BIN).agg(F.collect_list(F.struct(*columns)).alias("__ranges"))
+    none = F.array().cast(by_bin.schema["__ranges"].dataType)
+    joined, found = keyed, []
+    for width in widths:
+        bins = by_bin.where(F.col(_WIDTH) == width).select(
+            F.col(_BIN).alias(f"{_BIN}_{width}"), F.col("__ranges").alias(f"__ranges_{width}")
+        )
+        own_bin = F.shiftright(_POINT, width) == F.col(f"{_BIN}_{width}")
+        joined = joined.join(F.broadcast(bins) if small else bins, own_bin, "left")
+        found.append(F.coalesce(F.col(f"__ranges_{width}"), none))
+    holding = F.filter(F.concat(*found), lambda r: (F.col(_POINT) >= r[start]) & (F.col(_POINT) <= r[end]))
+    kept = [F.col(f"`{c}`") for c in keyed.columns if c != _POINT]
+    matched = joined.select(*kept, (F.explode_outer if how == "left" else F.explode)(holding).alias("__range"))
+    return matched.select(*kept, *[F.col("__range")[c].alias(c) for c in columns])

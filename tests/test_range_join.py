@@ -9,7 +9,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adlens.operators.range_join import range_join
+from adlens.operators.range_join import expand_to_bins, range_join
 
 
 def _plan(df) -> str:
@@ -80,3 +80,20 @@ def test_hot_point_with_shuffled_fallback(spark):
     ranges = [(1, 2_900_000, 3_100_000), (2, 3_000_000, 3_000_000), (3, 0, 1_000_000), (4, 4_000_000, 4_500_000)]
     _, got = _run(spark, points, ranges, "left", max_broadcast_rows=0)
     assert got == _brute(points, ranges, "left")
+
+
+def test_very_wide_ranges_beside_narrow_ones(spark):
+    ranges = [(1, 0, 9 * 10**18), (2, 0, 2**32 - 1), (3, 256, 511), (4, 2**40, 2**40 + 5), (5, 10**18, 2 * 10**18)]
+    points = [(1, 300), (2, 2**32), (3, 2**40 + 5), (4, 9 * 10**18 + 1), (5, None), (6, 15 * 10**17), (7, -1), (8, 300)]
+    for how in ("left", "inner"):
+        for limit in (0, 1_000_000):
+            joined, got = _run(spark, points, ranges, how, max_broadcast_rows=limit)
+            assert got == _brute(points, ranges, how)
+            assert "NestedLoop" not in _plan(joined)
+    assert expand_to_bins(spark.createDataFrame(ranges, "rid long, lo long, hi long"), "lo", "hi").count() < 5 * 1100
+
+
+def test_no_ranges(spark):
+    for how in ("left", "inner"):
+        _, got = _run(spark, [(1, 5), (2, None)], [], how)
+        assert got == _brute([(1, 5), (2, None)], [], how)
