@@ -19,10 +19,10 @@ is touched, so they always describe the input of this run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.session import checkpoint_root
@@ -189,6 +189,37 @@ def upsert(
     _swap_in(spark, name, kept.unionByName(incoming), key, buckets)
 
 
+def upsert_later(
+    spark: SparkSession,
+    name: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Mapping[str, Column],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Insert new keys, and replace an existing row only by one that sorts after it.
+
+    ``order`` names the expressions that rows are compared by, first to last, NULL smallest; remaining
+    columns break ties, so neither repeating nor reordering batches changes the table.  The
+    table is created from the first batch.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in key]
+        ranked = rows.withColumns({f"__{c}": by for c, by in order.items()})
+        return one_row_per_key(ranked, key, [*(f"__{c}" for c in order), *rest], largest=True).select(*rows.columns)
+
+    checkpoint_root(spark)
+    incoming = latest(batch.dropna(subset=list(key))).checkpoint()  # the batch is computed once, then compared
+    if not spark.catalog.tableExists(name):
+        _write_bucketed(incoming, name, key, buckets)
+        return
+    table = spark.table(name)
+    keys = broadcast_if_small(incoming.select(*key))
+    kept = table.join(keys, list(key), "left_anti")
+    rivals = table.join(keys, list(key), "left_semi").select(*incoming.columns)
+    _swap_in(spark, name, kept.unionByName(latest(rivals.unionByName(incoming))), key, buckets)
+
+
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     """Publish the table under a new name; the old name stops resolving."""
     spark.sql(f"ALTER TABLE {old} RENAME TO {new}")

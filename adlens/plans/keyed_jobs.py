@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import keyed
 from adlens.plans.ad_reports import APP_REPORT_SQL, AREA_REPORT_SQL, app_report, area_report
-from adlens.plans.etl import DEFAULT_BATCH_DATE
+from adlens.plans.etl import ADDRESS_SURVIVOR_ORDER, DEFAULT_BATCH_DATE, ODS_SQL_CTE, log_etl
+from adlens.plans.log_stats import EVENT_TIME_SQL, event_time
 from adlens.session import scratch_database, scratch_dir
 from adlens.sources.files import read_table
 from adlens.schemas import REPORT_MEASURES
@@ -94,6 +96,27 @@ def app_report_keyed_replace(
     return spark.table(name)
 
 
+def ods_upsert_by_ip(
+    spark: SparkSession, data_dir: str, name: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The detail table keyed on the address after upserting one landing day after another.
+
+    A later event replaces an earlier one of the same address.  The table keeps all detail columns;
+    rows without an address are written to a folder per day below ``quarantine``.  By default both
+    the table and the quarantine are new.
+    """
+    name = name or f"{scratch_database(spark, 'ods_by_ip')}.ods"
+    quarantine = quarantine or scratch_dir(spark, "ods_by_ip_rejects")
+    log = read_table(spark, data_dir, "ad_log")
+    rules = read_table(spark, data_dir, "ip_rule_line")
+    order = {"time": event_time(F.col("requestdate")), **{c: F.col(c) for c in ["dt", *ADDRESS_SURVIVOR_ORDER]}}
+    for (day,) in log.select("dt").distinct().orderBy("dt").collect():  # one row per landing day
+        raw = log.where(F.col("dt").eqNullSafe(day))
+        raw.where("ip IS NULL").write.mode("errorifexists").parquet(f"{quarantine}/{day}")
+        keyed.upsert_later(spark, name, log_etl(raw.where("ip IS NOT NULL"), rules), ["ip"], order)
+    return spark.table(name).select("ip", "dt", "requestdate", "sessionid", "provincename", "cityname", "isp")
+
+
 KEYED_TABLE_CREATE_SQL = "SELECT word, cnt FROM word_cnt"
 KEYED_TABLE_RENAME_SQL = KEYED_TABLE_CREATE_SQL
 
@@ -129,3 +152,11 @@ APP_REPORT_KEYED_REPLACE_SQL = f"""
 SELECT * FROM ({APP_REPORT_SQL}) r
 WHERE appid IS NOT NULL AND appname IS NOT NULL AND ad_consumption IS NOT NULL AND ad_cost IS NOT NULL
   AND bid_success_rate IS NOT NULL AND ad_click_rate IS NOT NULL"""
+
+
+ODS_UPSERT_BY_IP_SQL = f"""WITH {ODS_SQL_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY {EVENT_TIME_SQL} DESC NULLS LAST, {", ".join(
+      f"{c} DESC NULLS LAST" for c in ["dt", *ADDRESS_SURVIVOR_ORDER])}) AS rn
+  FROM ods WHERE ip IS NOT NULL)
+SELECT ip, dt, requestdate, sessionid, provincename, cityname, isp FROM ranked WHERE rn = 1"""

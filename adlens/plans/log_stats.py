@@ -57,6 +57,11 @@ def event_time(requestdate: Column) -> Column:
     return F.when(text.rlike(_DATETIME_TEXT) & (second <= 59), stamp)
 
 
+# The same event time as a DuckDB expression.
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  THEN TRY_CAST(requestdate AS TIMESTAMP) END"""
+
+
 def daily_pv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per event day: events with a user id (an empty id counts)."""
     log = read_table(spark, data_dir, "ad_log")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import ad_reports, daily_batch, etl, keyed_jobs, log_stats, org, people, postal, words
+from adlens.plans import ad_reports, audience, daily_batch, etl, keyed_jobs, log_stats, org, people, postal, words
 from adlens.streaming import jobs as streaming_jobs
 from tests.oracle import assert_same_rows
 
@@ -35,7 +35,9 @@ JOBS = [
     (log_stats, "table_row_counts"), (log_stats, "rule_overlap_check"),
     (keyed_jobs, "keyed_table_create"), (keyed_jobs, "keyed_insert_new"), (keyed_jobs, "keyed_update_existing"),
     (keyed_jobs, "keyed_upsert"), (keyed_jobs, "keyed_table_rename"), (keyed_jobs, "keyed_table_replace"),
-    (keyed_jobs, "app_report_keyed_replace"),
+    (keyed_jobs, "app_report_keyed_replace"), (keyed_jobs, "ods_upsert_by_ip"),
+    (audience, "user_sessions"), (audience, "user_retention"), (audience, "click_display_match"),
+    (audience, "app_audience_overlap"),
     (daily_batch, "daily_ad_batch"), (daily_batch, "batch_rerun"), (daily_batch, "batch_purge"),
     (streaming_jobs, "stream_word_count"), (streaming_jobs, "stream_daily_uv"),
     (streaming_jobs, "stream_area_funnel"),
