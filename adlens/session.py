@@ -3,8 +3,9 @@
 Intermediate tables and streaming checkpoints go under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a real
 cluster), never a machine-local temporary folder.  When the setting is
-absent, as in a bare test session, a folder under the SQL warehouse is used
-and registered as the checkpoint folder.
+absent in a local session, a folder under the SQL warehouse is used and
+registered as the checkpoint folder; on a cluster, where that folder may lie
+on the driver's own disk, the job is refused instead.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only when none is configured."""
+    """Return the shared checkpoint folder; a local session without one gets its own."""
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
