@@ -16,7 +16,9 @@ The expanded range side is measured (rows and bytes) before planning: within
 the limits it is broadcast and the large point side is never
 shuffled (so a hot address cannot skew anything); above it the join
 falls back to a shuffled equi-join on the bin, where adaptive execution
-splits skewed bins.
+splits skewed bins.  Streams run without adaptive execution, so there the
+points of a bin are dealt over a fixed number of parts, and each part gets a
+copy of the bin's ranges.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 # Each bin width is 2^10 times the one before, which bounds the bins a range touches.
 _WIDTH_STEP = 10
 
+# Parts that the points of a bin are dealt over when a stream is shuffled for the join.
+STREAM_PARTS = 16
+
 _WIDTH = "__bin_bits"
 _BIN = "__range_bin"
 _POINT_BIN = "__point_bin"
@@ -50,6 +55,23 @@ def expand_to_bins(ranges: DataFrame, start: str, end: str, bin_bits: int = DEFA
     return sized.withColumn(_BIN, F.explode(F.sequence(first, last)))
 
 
+def _bin_of_point(columns: list[str], width: int, parts: int) -> Column:
+    """The bin of a point, with its part when bins are dealt over several."""
+    own = F.shiftright(_POINT, width)
+    if parts == 1:
+        return own
+    return F.struct(own.alias("bin"), F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int").alias("part"))
+
+
+def _copy_bins(binned: DataFrame, column: str, parts: int) -> DataFrame:
+    """The bins in ``column``, once for each part."""
+    if parts == 1:
+        return binned
+    numbers = F.sequence(F.lit(0), F.lit(parts - 1))
+    copies = F.transform(numbers, lambda part: F.struct(F.col(column).alias("bin"), part.alias("part")))
+    return binned.withColumn(column, F.explode(copies))
+
+
 def range_join(
     points: DataFrame,
     ranges: DataFrame,
@@ -77,12 +99,13 @@ def range_join(
     binned = expand_to_bins(ranges, start, end, bin_bits)
     rows, size, widths = measured_size(binned, F.collect_set(_WIDTH))
     small = rows <= max_broadcast_rows and size <= max_broadcast_bytes
+    parts = STREAM_PARTS if points.isStreaming and not small else 1
     if len(widths) > 1:
-        return _join_by_widths(keyed, binned, sorted(widths), start, end, how, small)
-    binned = binned.drop(_WIDTH)
+        return _join_by_widths(keyed, binned, sorted(widths), start, end, how, small, parts)
+    binned = _copy_bins(binned.drop(_WIDTH), _BIN, parts)
     if small:
         binned = F.broadcast(binned)
-    keyed = keyed.withColumn(_POINT_BIN, F.shiftright(_POINT, widths[0] if widths else bin_bits))
+    keyed = keyed.withColumn(_POINT_BIN, _bin_of_point(points.columns, widths[0] if widths else bin_bits, parts))
     cond = (
         (keyed[_POINT_BIN] == binned[_BIN])
         & (keyed[_POINT] >= binned[start])
@@ -92,21 +115,23 @@ def range_join(
 
 
 def _join_by_widths(
-    keyed: DataFrame, binned: DataFrame, widths: list[int], start: str, end: str, how: str, small: bool
+    keyed: DataFrame, binned: DataFrame, widths: list[int], start: str, end: str, how: str, small: bool, parts: int
 ) -> DataFrame:
     """The join for ranges of several bin widths: one lookup per width, then one row per range found."""
     columns = [c for c in binned.columns if c not in (_WIDTH, _BIN)]
     by_bin = binned.groupBy(_WIDTH, _BIN).agg(F.collect_list(F.struct(*columns)).alias("__ranges"))
     none = F.array().cast(by_bin.schema["__ranges"].dataType)
+    points = [c for c in keyed.columns if c != _POINT]
     joined, found = keyed, []
     for width in widths:
         bins = by_bin.where(F.col(_WIDTH) == width).select(
             F.col(_BIN).alias(f"{_BIN}_{width}"), F.col("__ranges").alias(f"__ranges_{width}")
         )
-        own_bin = F.shiftright(_POINT, width) == F.col(f"{_BIN}_{width}")
+        bins = _copy_bins(bins, f"{_BIN}_{width}", parts)
+        own_bin = _bin_of_point(points, width, parts) == F.col(f"{_BIN}_{width}")
         joined = joined.join(F.broadcast(bins) if small else bins, own_bin, "left")
         found.append(F.coalesce(F.col(f"__ranges_{width}"), none))
     holding = F.filter(F.concat(*found), lambda r: (F.col(_POINT) >= r[start]) & (F.col(_POINT) <= r[end]))
-    kept = [F.col(f"`{c}`") for c in keyed.columns if c != _POINT]
+    kept = [F.col(f"`{c}`") for c in points]
     matched = joined.select(*kept, (F.explode_outer if how == "left" else F.explode)(holding).alias("__range"))
     return matched.select(*kept, *[F.col("__range")[c].alias(c) for c in columns])

@@ -104,10 +104,10 @@ def hot_ip_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ranked.select("rank", "ip", "events")
 
 
-def ip_rules_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable IP rules as typed ranges; unusable lines are written aside with their reason."""
+def ip_rules_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Usable IP rules as typed ranges; unusable lines go to ``quarantine`` with their reason."""
     parsed = parse_ip_rules(read_table(spark, data_dir, "ip_rule_line"))
-    parsed.rejects.write.mode("errorifexists").parquet(scratch_dir(spark, "ip_rule_rejects"))
+    parsed.rejects.write.mode("errorifexists").parquet(quarantine or scratch_dir(spark, "ip_rule_rejects"))
     return parsed.rows
 
 

@@ -6,7 +6,8 @@ and ``app_stat``.  A run for date D overwrites exactly the D partition of
 each table (a static partition overwrite, so an empty result also clears
 stale rows) and leaves other dates untouched.  The reports are computed
 from the stored detail rows, read back with partition pruning, so the raw
-log is scanned and geolocated once per day.
+log is scanned and geolocated once per day.  A fifth table, ``rejected_lines``,
+keeps the input lines of the date that could not be used, with their reasons.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from adlens.plans.ad_reports import (
 from adlens.plans.etl import DEFAULT_BATCH_DATE, ODS_SQL_CTE, log_etl
 from adlens.session import checkpoint_root, scratch_database
 from adlens.sources.files import read_table
+from adlens.sources.parsers import parse_ip_rules
 
 BATCH_TABLES = ("ods", "province_city_stat", "area_stat", "app_stat")
+REJECTED_LINES = "rejected_lines"
 
 
 def validate_batch_date(batch_date: str) -> str:
@@ -119,15 +122,33 @@ def store_detail_day(
     _overwrite_day(spark, f"{database}.ods", log_etl(day, rule_lines), batch_date)
 
 
+def store_rejected_lines(
+    spark: SparkSession, database: str, rule_lines: DataFrame, log_rejects: DataFrame | None, batch_date: str
+) -> None:
+    """Overwrite the date's unusable rule and log lines: (source, line, reason)."""
+    rejects = parse_ip_rules(rule_lines).rejects.select(F.lit("rules").alias("source"), "line", "reason")
+    if log_rejects is not None:
+        rejects = rejects.unionByName(log_rejects.select(F.lit("log").alias("source"), "line", "reason"))
+    _overwrite_day(spark, f"{database}.{REJECTED_LINES}", rejects, batch_date)
+
+
 def run_daily_batch(
-    spark: SparkSession, database: str, raw_log: DataFrame, rule_lines: DataFrame, batch_date: str
+    spark: SparkSession,
+    database: str,
+    raw_log: DataFrame,
+    rule_lines: DataFrame,
+    batch_date: str,
+    log_rejects: DataFrame | None = None,
 ) -> DataFrame:
     """Run one day's batch into ``database`` and return the row count of each output for that day.
 
-    The date is validated before anything is written.
+    The date is validated before anything is written.  ``log_rejects`` are
+    log lines (``line``, ``reason``) that a parser set aside; they are stored
+    with the unusable rule lines.
     """
     validate_batch_date(batch_date)
     checkpoint_root(spark)
+    store_rejected_lines(spark, database, rule_lines, log_rejects, batch_date)
     store_detail_day(spark, database, raw_log, rule_lines, batch_date)
     detail = stored_day(spark, database, "ods", batch_date).drop("batch_date")
     for table, rows in _reports(detail, by_day=False).items():
@@ -162,8 +183,10 @@ def load_all_days(
 
 
 def purge_batch(spark: SparkSession, database: str, batch_date: str, tables=BATCH_TABLES) -> None:
-    """Drop one batch date from every output; a date never built is not an error."""
+    """Drop one batch date from every output and from the rejected lines; a date never built is not an error."""
     validate_batch_date(batch_date)
+    if spark.catalog.tableExists(f"{database}.{REJECTED_LINES}"):
+        tables = (*tables, REJECTED_LINES)
     for table in tables:
         spark.sql(f"ALTER TABLE {database}.{table} DROP IF EXISTS PARTITION (batch_date = '{batch_date}')")
 

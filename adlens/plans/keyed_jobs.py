@@ -18,21 +18,21 @@ AREA_KEY = ["provincename", "cityname"]
 APP_KEY = ["appid", "appname"]
 
 
-def build_word_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
+def build_word_table(spark: SparkSession, data_dir: str, purpose: str, quarantine: str | None = None) -> str:
     """Create the keyed word-count table from ``word_cnt`` in a fresh database; returns its name.
 
-    Rejected rows are written aside next to the table.
+    Rejected rows go to ``quarantine``.
     """
     database = scratch_database(spark, purpose)
     name = f"{database}.word_cnt"
-    quarantine = scratch_dir(spark, f"{purpose}_rejects")
+    quarantine = quarantine or scratch_dir(spark, f"{purpose}_rejects")
     keyed.create_keyed_table(name, read_table(spark, data_dir, "word_cnt"), WORD_KEY, quarantine)
     return name
 
 
-def keyed_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed word-count table (key ``word``, three hash buckets) as loaded."""
-    return spark.table(build_word_table(spark, data_dir, "keyed_create"))
+def keyed_table_create(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The keyed word-count table (key ``word``, three hash buckets) as loaded; rejects go to ``quarantine``."""
+    return spark.table(build_word_table(spark, data_dir, "keyed_create", quarantine))
 
 
 def keyed_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +66,19 @@ def keyed_table_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(new)
 
 
-def keyed_table_replace(spark: SparkSession, data_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+def keyed_table_replace(
+    spark: SparkSession, data_dir: str, batch_date: str = DEFAULT_BATCH_DATE, quarantine: str | None = None
+) -> DataFrame:
     """The keyed area report table after replacing it with one day's report.
 
     Rows with any NULL column (such as the unmatched-address group) are
-    written to a quarantine; the table is overwritten only after the new rows
+    written to ``quarantine``; the table is overwritten only after the new rows
     are stored and checked.
     """
     database = scratch_database(spark, "keyed_replace")
     name = f"{database}.area_stat"
     report = area_report(spark, data_dir, batch_date)
-    quarantine = scratch_dir(spark, "area_stat_rejects")
+    quarantine = quarantine or scratch_dir(spark, "area_stat_rejects")
     keyed.replace_contents(spark, name, report, AREA_KEY, required=REPORT_MEASURES, quarantine=quarantine)
     return spark.table(name)
 

@@ -127,10 +127,10 @@ def validate_raw_log(log: DataFrame) -> DataFrame:
     return log.withColumn("problems", F.filter(F.array(ip_problem, time_problem), lambda p: p.isNotNull()))
 
 
-def raw_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_log_validate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Problem counts per landing day and reason.
 
-    The checked log is written once, split into ``clean`` and ``quarantine``
+    The checked log is written once to ``target``, split into ``clean`` and ``quarantine``
     folders by a partition column, so one pass over the raw rows sets the bad
     rows aside (with all their fields) and keeps the clean ones.  The counts
     then read only the quarantine.
@@ -138,7 +138,7 @@ def raw_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validate_raw_log(read_table(spark, data_dir, "ad_log")).withColumn(
         "status", F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
     )
-    target = scratch_dir(spark, "raw_log_checked")
+    target = target or scratch_dir(spark, "raw_log_checked")
     checked.write.partitionBy("status").parquet(target)
     # The schema is given, as a log without bad rows leaves no quarantine folder.
     quarantine = spark.read.schema(checked.schema).parquet(target).where("status = 'quarantine'")

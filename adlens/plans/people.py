@@ -93,10 +93,10 @@ def person_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_person_lines(read_table(spark, data_dir, "person_line"))
 
 
-def person_line_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``name, age`` lines against a required-age schema; invalid lines are written aside with a reason."""
+def person_line_parse_strict(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """``name, age`` lines against a required-age schema; invalid lines go to ``quarantine`` with a reason."""
     parsed = parse_person_lines_strict(read_table(spark, data_dir, "person_line"))
-    parsed.rejects.write.mode("errorifexists").parquet(scratch_dir(spark, "person_line_rejects"))
+    parsed.rejects.write.mode("errorifexists").parquet(quarantine or scratch_dir(spark, "person_line_rejects"))
     return parsed.rows
 
 

@@ -20,6 +20,22 @@ RAW_LOG_COLUMNS = [
     "tagid", "callbackdate", "channelid", "mediatype", "email", "tel", "sex", "age",
 ]
 
+# Raw fields that hold whole numbers (ids, codes, 0/1 flags) and amounts; all others are text.
+_WHOLE_NUMBERS = {
+    "advertisersid", "adorderid", "adcreativeid", "adplatformproviderid", "putinmodeltype", "requestmode",
+    "client", "pw", "ph", "ispid", "networkmannerid", "iseffective", "isbilling", "adspacetype", "devicetype",
+    "processnode", "apptype", "paymode", "isbid", "iswin", "isqualityapp", "aw", "ah", "iptype", "mediatype",
+}
+_AMOUNTS = {
+    "adprice", "adppprice", "bidprice", "winprice", "rate", "cnywinprice", "bidfloor", "initbidprice",
+    "adpayment", "agentrate", "lomarkrate", "adxrate",
+}
+
+RAW_LOG_SCHEMA = T.StructType([
+    T.StructField(c, T.LongType() if c in _WHOLE_NUMBERS else T.DoubleType() if c in _AMOUNTS else T.StringType())
+    for c in RAW_LOG_COLUMNS
+])
+
 # The 88 detail-table (ODS) columns in table order: the raw fields with the
 # three geography columns placed where the stored table keeps them.
 ODS_COLUMNS = [

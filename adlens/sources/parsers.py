@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions.text import field_at, int32_or_null, is_int32_text, split_tokens, trim_control
+from adlens.schemas import RAW_LOG_SCHEMA
 
 
 class Parsed(NamedTuple):
@@ -60,6 +62,23 @@ def parse_ip_rules(lines: DataFrame, line_col: str = "line") -> Parsed:
     return Parsed(rows, rejects)
 
 
+def parse_log_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
+    """Parse the raw log's JSON lines into its typed fields.
+
+    A missing field is NULL, an unknown one is ignored, and blank lines are
+    skipped.  A line that is no JSON object, or holds a value of the wrong
+    type, is rejected as ``bad_json``.
+    """
+    bad = "__bad_json"
+    schema = T.StructType([*RAW_LOG_SCHEMA, T.StructField(bad, T.StringType())])
+    record = F.from_json(F.col(line_col), schema, {"columnNameOfCorruptRecord": bad})
+    # Unpacking an array of the one record, if it is good, parses each line only once.
+    good = F.filter(F.array(record), lambda r: r.isNotNull() & r[bad].isNull())
+    rows = lines.select(F.inline(good)).drop(bad)
+    rejects = lines.where(record[bad].isNotNull()).select(F.col(line_col).alias("line"), F.lit("bad_json").alias("reason"))
+    return Parsed(rows, rejects)
+
+
 def parse_person_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lenient ``name, age`` parse: name is field 0 as written, age an int or NULL."""
     fields = F.split(F.col(line_col), ",", -1)

@@ -2,14 +2,16 @@
 
 Each ``*_stream`` function builds the streaming aggregate from a stream
 DataFrame; the job functions run it over a stored table until everything
-available is processed and return the final result.  Running a job again
-with the same checkpoint and output folders picks up only new input.
+available is processed and return the final result.  Each takes a
+``state_dir`` for its progress and output: calling it again with the same one
+reads only the input that arrived since.  Without one, a run starts afresh.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.operators.funnel import funnel_measures
 from adlens.operators.words import word_count
@@ -17,6 +19,7 @@ from adlens.plans.etl import ODS_SQL_CTE, log_etl
 from adlens.plans.ad_reports import FUNNEL_MEASURES_SQL
 from adlens.plans.words import WORD_COUNT_SQL
 from adlens.plans.log_stats import event_day, event_time
+from adlens.schemas import RAW_LOG_SCHEMA
 from adlens.session import scratch_dir
 from adlens.sources.files import read_table, table_path
 from adlens.streaming.runner import appended_rows, latest_per_key, run_append, run_updates, stream_parquet
@@ -101,37 +104,44 @@ def hourly_counts_watermarked_stream(log: DataFrame, lateness: str = "2 hours")
     )
 
 
-def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, data_dir, name).schema
-    return stream_parquet(spark, table_path(data_dir, name), schema)
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = T.StructType([*RAW_LOG_SCHEMA, T.StructField("dt", T.StringType())])
+    return stream_parquet(spark, table_path(data_dir, "ad_log"), schema)
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folders(spark: SparkSession, purpose: str, state_dir: str | None) -> tuple[str, str]:
+    """Where a job keeps its output and its progress."""
+    state = (state_dir or scratch_dir(spark, purpose)).rstrip("/")
+    return f"{state}/output", f"{state}/progress"
+
+
+def stream_word_count(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Token counts after streaming all word lines."""
-    output = scratch_dir(spark, "stream_word_count")
-    run_updates(word_count_stream(_stream_of(spark, data_dir, "word_line")), output, f"{output}_checkpoint")
+    output, progress = _folders(spark, "stream_word_count", state_dir)
+    lines = stream_parquet(spark, table_path(data_dir, "word_line"), T.StructType([T.StructField("line", T.StringType())]))
+    run_updates(word_count_stream(lines), output, progress)
     return latest_per_key(spark, output, ["word"])
 
 
-def stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_uv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Unique visitors per day after streaming the whole log."""
-    output = scratch_dir(spark, "stream_daily_uv")
-    run_updates(daily_uv_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
+    output, progress = _folders(spark, "stream_daily_uv", state_dir)
+    run_updates(daily_uv_stream(_log_stream(spark, data_dir)), output, progress)
     return daily_uv_from_pairs(appended_rows(spark, output))
 
 
-def stream_area_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_funnel(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Area funnel per day after streaming the whole log."""
-    output = scratch_dir(spark, "stream_area_funnel")
-    stream = area_funnel_stream(_stream_of(spark, data_dir, "ad_log"), read_table(spark, data_dir, "ip_rule_line"))
-    run_updates(stream, output, f"{output}_checkpoint")
+    output, progress = _folders(spark, "stream_area_funnel", state_dir)
+    stream = area_funnel_stream(_log_stream(spark, data_dir), read_table(spark, data_dir, "ip_rule_line"))
+    run_updates(stream, output, progress)
     return latest_per_key(spark, output, ["dt", "provincename", "cityname"])
 
 
-def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Closed hourly windows emitted while streaming the whole log."""
-    output = scratch_dir(spark, "stream_hourly_counts")
-    run_append(hourly_counts_watermarked_stream(_stream_of(spark, data_dir, "ad_log")), output, f"{output}_checkpoint")
+    output, progress = _folders(spark, "stream_hourly_counts", state_dir)
+    run_append(hourly_counts_watermarked_stream(_log_stream(spark, data_dir)), output, progress)
     return appended_rows(spark, output)
 
 

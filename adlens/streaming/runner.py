@@ -50,6 +50,9 @@ def _start(result: DataFrame, output_path: str, checkpoint: str, mode: str, trig
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
 
+    # An empty first batch gives readers a schema, also while no input has arrived.
+    nothing = result.sparkSession.createDataFrame([], result.schema)
+    nothing.write.mode("ignore").parquet(f"{output_path}/{BATCH_COLUMN}=-1")
     writer = (
         result.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
