@@ -30,10 +30,14 @@ def text_size(documents: DataFrame, text: str = "text") -> int:
     return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
+def block_count(size: int) -> int:
+    """How many blocks a table with so many bytes of text is dealt into."""
+    return max(1, -(-size // BLOCK_BYTES))
+
+
 def into_blocks(documents: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text", *more: Column) -> DataFrame:
     """Columns block, id, text and `more`; the blocks have about BLOCK_BYTES of text each."""
-    count = max(1, -(-size // BLOCK_BYTES))
-    return documents.select(F.pmod(F.xxhash64(F.col(doc_id)), F.lit(count)).alias("block"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), *more)
+    return documents.select(F.pmod(F.xxhash64(F.col(doc_id)), F.lit(block_count(size))).alias("block"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), *more)
 
 
 def in_order(block: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 END, OTHER = 0, 1  # ids of the end of a text, which is also what comes before its first word, and of rare words
-LEAST_TURNS = 400  # weight updates of a training run; a short stream is read more often
+LEAST_TURNS = 400  # weight updates of a first training run; a short stream is read more often
 WINDOW_TOKENS = 16_384  # tokens whose states are held before their words are scored
 
 
@@ -36,6 +36,15 @@ class Network:
         shapes = {"word": (n_words, 2 * n_state), "state": (n_state, 2 * n_state), "classes": (n_state, len(bounds) - 1), "class_bias": (len(bounds) - 1,), "words": (n_state, n_words), "word_bias": (n_words,)}
         return cls({k: (random.standard_normal(shape) * (0.0 if k.endswith("bias") else 0.1)).astype(np.float32) for k, shape in shapes.items()}, bounds)
 
+    def packed(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([x.ravel() for x in self.weights.values()])
+
+    def with_weights(self, packed: np.ndarray) -> Network:
+        """A network of the same shape with weights that `packed` gave."""
+        parts = np.split(packed.astype(np.float32), np.cumsum([x.size for x in self.weights.values()])[:-1])
+        return Network({k: part.reshape(x.shape) for (k, x), part in zip(self.weights.items(), parts, strict=True)}, self.bounds)
+
     def step(self, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state after each text reads one more word, and the gates and proposals that made it."""
         n = state.shape[1]
@@ -99,7 +108,7 @@ class Network:
                 states, targets, owners, held = [], [], [], 0
         return total
 
-    def train(self, stream: np.ndarray, n_rows: int = 128, window: int = 24, passes: int = 2, rate: float = 0.01) -> None:
+    def train(self, stream: np.ndarray, n_rows: int = 128, window: int = 24, passes: int = 4, rate: float = 0.01, least_turns: int = LEAST_TURNS) -> None:
         """Truncated backpropagation over a stream of texts, each followed by END, read in parallel rows."""
         n_rows = min(n_rows, max(1, len(stream) // (4 * window)))
         width = len(stream) // n_rows
@@ -109,7 +118,7 @@ class Network:
         means = {k: np.zeros_like(v) for k, v in self.weights.items()}
         squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
         windows = 1 + (width - 2) // window
-        passes = max(passes, -(-LEAST_TURNS // windows))
+        passes = max(passes, -(-least_turns // windows))
         n_state, turn, turns = self.weights["state"].shape[0], 0, passes * windows
         for _ in range(passes):
             state = np.zeros((n_rows, n_state), np.float32)
@@ -123,14 +132,17 @@ class Network:
                     moves.append(moved)
                 target = rows[begin + 1 : begin + 1 + len(read)]
                 backs = self.log_chance(np.concatenate(states[1:]), target.ravel(), slopes).reshape(len(read), n_rows, n_state)
-                back = np.zeros_like(state)
+                back, inners = np.zeros_like(state), np.empty((len(read), n_rows, 2 * n_state), np.float32)
                 for t in range(len(read) - 1, -1, -1):
                     back = back + backs[t]
                     gate, proposal, old = moves[t][:, :n_state], moves[t][:, n_state:], states[t]
                     inner = np.concatenate([back * (proposal - old) * gate * (1 - gate) * 2, back * gate * (1 - proposal**2)], axis=1)
                     slopes["state"] += old.T @ inner
-                    np.add.at(slopes["word"], read[t], inner)
+                    inners[t] = inner
                     back = back * (1 - gate) + inner @ self.weights["state"].T
+                order = np.argsort(read, axis=None, kind="stable")
+                kinds, firsts = np.unique(read.ravel()[order], return_index=True)
+                slopes["word"][kinds] = np.add.reduceat(inners.reshape(-1, 2 * n_state)[order], firsts)
                 turn += 1
                 self._adjust(slopes, means, squares, turn, rate * (1 - turn / (turns + 1)), read.size)
 

@@ -227,6 +227,17 @@ def test_likelihoods_equal_counts_and_context_helps(spark, small_blocks):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_network_learns_from_every_block(spark):
+    # The words of the later blocks don't occur in the first.
+    rows = [(block, i, "a b " * 100 if block == 0 else "c d " * 100, True) for block in range(9) for i in range(30)]
+    table = spark.createDataFrame(rows, "block long, id long, text string, training boolean")
+    vocabulary = np.unique(read_words(pa.array(["a b c d"]), fold_case=True).hashes)
+    words = read_words(pa.array(["c d c d"]), fold_case=True)
+    ids = np.arange(4) + 2
+    first, whole = (lm_scores.fit_network(table, n, vocabulary, ids).score(lm_scores.own_ids(words.hashes, vocabulary, ids), words.counts)[0] for n in (1, 9))
+    assert whole > first + 4
+
+
 def test_word_hashes_follow_words():
     texts = ["a b\ta\x0bB", None, "", "é  a b " + "z" * 3_000_000, "a"]
     words = read_words(pa.array(texts), fold_case=True)
