@@ -3,7 +3,8 @@
 Each piece of text has a path, the tags from the root to it.  For every path of a page the text length and
 the punctuation are summed and divided by the number of pieces: articles have long, punctuated pieces, menus
 short bare ones.  The two ratios are multiplied, smoothed over the paths of the same container (so a short
-heading counts with its article), and paths far below the best container are left out.  Elements that can't
+heading counts with its article), and paths far below the best container are left out.  Within an article each
+container also counts with the article's best one, so titles and table cells stay with their paragraphs.  Elements that can't
 hold an article, such as menus, forms, adverts and reader comments, are left out from the start.
 """
 
@@ -39,20 +40,25 @@ FURNITURE_LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|navbar|nav|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Class, id or role of an element that holds the article of a page.
+CONTENT_LABELS = {"article", "article-body", "content", "entry", "entry-content", "main", "post", "post-content", "story"}
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 KEPT_SHARE = 0.1  # of the best container's ratio that a path needs
 
 
-def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
-    """Pieces of text outside page furniture: number of the block, path and text."""
+def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str, int]]:
+    """Pieces of text outside page furniture: number of the block, path, text and number of the article, 0 for none."""
     stack: list[str] = []
+    homes = [(0, 0)]  # depth and number of the open articles
     hidden = 0  # depth of the outermost element of page furniture, else 0
     block, at, size = 0, 0, len(html)
     while at < size:
+        while homes[-1][0] > len(stack):
+            homes.pop()
         tag = MARKUP.search(html, at)
         begin = tag.start() if tag else size
         if begin > at and not hidden:
-            yield block, tuple(stack), unescape(html[at:begin])
+            yield block, tuple(stack), unescape(html[at:begin]), homes[-1][1]
         if not tag:
             return
         at = tag.end()
@@ -67,7 +73,7 @@ def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
                 hidden = hidden if len(stack) >= hidden else 0
             continue
         if name == "br" and not hidden:
-            yield block, tuple(stack), " "
+            yield block, tuple(stack), " ", homes[-1][1]
         if name in VOID:
             continue
         ended, bounds = ENDS.get(name, ({"p"}, CONTAINERS) if name in BLOCKS else ((), ()))
@@ -82,7 +88,11 @@ def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else size
             continue
+        while homes[-1][0] > len(stack):
+            homes.pop()
         stack.append(name)
+        if name in ("article", "main") or name in CONTAINERS and CONTENT_LABELS & {x for found in LABEL.findall(tag[3]) for x in "".join(found).lower().split()}:
+            homes.append((len(stack), at))
         if not hidden and (name in FURNITURE or name == "header" and not {"article", "main"} & {*stack} or name not in ("html", "body", "article", "main") and _labelled(name, tag[3])):
             hidden = len(stack)
 
@@ -97,7 +107,7 @@ def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty if there is none."""
     pieces = list(_pieces(html))
     sums = defaultdict(lambda: [0, 0, 0])  # characters, punctuation and pieces
-    for _, path, text in pieces:
+    for _, path, text, _ in pieces:
         if length := len(text.strip()):
             container = max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)
             for key in {path, path[:container]}:
@@ -107,15 +117,19 @@ def main_text(html: str) -> str:
                 held[2] += 1
     ratio = {key: chars / count * (1 + marks / count) for key, (chars, marks, count) in sums.items()}
     best = max((r * (1 + 4 * bool({"article", "main"} & {*path})) for (path, leaf), r in ratio.items() if not leaf), default=0)
-    kept: dict[tuple[str, ...], bool] = {}
+    homes: dict[int, float] = defaultdict(float)  # ratio of the best container of each article
+    for _, path, _, home in pieces:
+        if home:
+            homes[home] = max(homes[home], ratio.get((path[: max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)], False), 0))
+    kept: dict[tuple[tuple[str, ...], int], bool] = {}
     blocks: dict[int, list[str]] = defaultdict(list)
-    for block, path, text in pieces:
-        if path not in kept:
+    for block, path, text, home in pieces:
+        if (path, home) not in kept:
             container = path[: max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)]
             whole = ratio.get((container, False), 0)
-            own = (ratio.get((path, True), whole) + whole) / 2 * (1 + 4 * bool({"article", "main"} & {*path}))
-            kept[path] = own >= KEPT_SHARE * best
-        if kept[path]:
+            own = max((ratio.get((path, True), whole) + whole) / 2, homes[home] / 2 if home else 0) * (1 + 4 * bool({"article", "main"} & {*path}))
+            kept[path, home] = own >= KEPT_SHARE * best
+        if kept[path, home]:
             blocks[block].append(text)
     return " ".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))
 

@@ -51,6 +51,16 @@ def test_main_text(html, text):
     assert page_text.main_text(html or "") == text
 
 
+LONG = "A sentence of usual length, with a comma, stands here. " * 6
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div class=content>", "</div>")])
+def test_short_parts_stay_with_their_article(start, end):
+    html = f"<body>{start}<section><h1>A title</h1></section><p>{LONG}</p><p>{LONG}</p><table><tr><td>Rye<td>12</table>{end}<section><a>Home</a></section>"
+    assert page_text.main_text(html) == f"A title {LONG}{LONG}Rye 12"
+    assert page_text.main_text(f"<article><header><h1>Title</h1></header><p>{LONG}</p></article>") == f"Title {LONG}".strip()
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<article><p>Hi, all.</p></article>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert {tuple(r) for r in page_text.extract_text(pages).collect()} == {(1, "Hi, all."), (2, "")}
