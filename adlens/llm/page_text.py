@@ -5,7 +5,8 @@ the punctuation are summed and divided by the number of pieces: articles have lo
 short bare ones.  The two ratios are multiplied, smoothed over the paths of the same container (so a short
 heading counts with its article), and paths far below the best container are left out.  Within an article each
 container also counts with the article's best one, so titles and table cells stay with their paragraphs.  Elements that can't
-hold an article, such as menus, forms, adverts and reader comments, are left out from the start.
+hold an article, such as menus, adverts and reader comments, are left out from the start.  A form, page header or
+labelled element around all articles of the page, or around most paragraphs of a page without any, is kept.
 """
 
 from __future__ import annotations
@@ -40,14 +41,34 @@ FURNITURE_LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|navbar|nav|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Names such as has-sidebar, which tell what stands beside or inside an element.
+BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)[_-]\S+", re.I)
+#: Labels of what readers wrote, which can be longer than the article.
+READERS = re.compile(r"comment|disqus|replies|respond", re.I)
 #: Class, id or role of an element that holds the article of a page.
 CONTENT_LABELS = {"article", "article-body", "content", "entry", "entry-content", "main", "post", "post-content", "story"}
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
 KEPT_SHARE = 0.1  # of the best container's ratio that a path needs
 
 
-def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str, int]]:
+def _pieces(html: str) -> list[tuple[int, tuple[str, ...], str, int]]:
     """Pieces of text outside page furniture: number of the block, path, text and number of the article, 0 for none."""
+    articles: list[tuple] = []
+    found = list(_scan(html, articles))
+    letters: dict[tuple | None, int] = defaultdict(int)  # in each wrapper and, under None, on the page
+    for _, _, text, _, around in found:
+        for wrapper in (None, *around):
+            letters[wrapper] += len(text.strip())
+    shown = {w for w in letters if w and (all(w in around for around in articles) if articles else not w[2] and 2 * letters[w] > letters[None])}
+    return [(block, path, text, home) for block, path, text, home, around in found if shown.issuperset(around)]
+
+
+def _scan(html: str, articles: list[tuple]) -> Iterator[tuple[int, tuple[str, ...], str, int, tuple]]:
+    """Like `_pieces`, with the wrappers around each piece that may be page furniture: depth, place, and whether readers wrote it.
+
+    Adds the wrappers around each article to `articles`.
+    """
+    around: tuple = ()
     stack: list[str] = []
     homes = [(0, 0)]  # depth and number of the open articles
     hidden = 0  # depth of the outermost element of page furniture, else 0
@@ -55,10 +76,11 @@ def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str, int]]:
     while at < size:
         while homes[-1][0] > len(stack):
             homes.pop()
+        around = tuple(w for w in around if w[0] <= len(stack))
         tag = MARKUP.search(html, at)
         begin = tag.start() if tag else size
         if begin > at and not hidden:
-            yield block, tuple(stack), unescape(html[at:begin]), homes[-1][1]
+            yield block, tuple(stack), unescape(html[at:begin]), homes[-1][1], around
         if not tag:
             return
         at = tag.end()
@@ -73,7 +95,7 @@ def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str, int]]:
                 hidden = hidden if len(stack) >= hidden else 0
             continue
         if name == "br" and not hidden:
-            yield block, tuple(stack), " ", homes[-1][1]
+            yield block, tuple(stack), " ", homes[-1][1], around
         if name in VOID:
             continue
         ended, bounds = ENDS.get(name, ({"p"}, CONTAINERS) if name in BLOCKS else ((), ()))
@@ -90,17 +112,26 @@ def _pieces(html: str) -> Iterator[tuple[int, tuple[str, ...], str, int]]:
             continue
         while homes[-1][0] > len(stack):
             homes.pop()
+        around = tuple(w for w in around if w[0] <= len(stack))
         stack.append(name)
         if name in ("article", "main") or name in CONTAINERS and CONTENT_LABELS & {x for found in LABEL.findall(tag[3]) for x in "".join(found).lower().split()}:
             homes.append((len(stack), at))
-        if not hidden and (name in FURNITURE or name == "header" and not {"article", "main"} & {*stack} or name not in ("html", "body", "article", "main") and _labelled(name, tag[3])):
+        if hidden:
+            continue
+        labelled = name not in ("html", "body") and _labelled(name, tag[3])
+        if name in ("article", "main"):
+            if not labelled:
+                articles.append(around)
+        elif name in FURNITURE and name != "form":
             hidden = len(stack)
+        elif labelled or name == "form" or name == "header" and not {"article", "main"} & {*stack}:
+            around = (*around, (len(stack), at, bool(READERS.search(tag[3]))))
 
 
 def _labelled(name: str, attributes: str) -> bool:
     if not attributes or name not in CONTAINERS and name not in BLOCKS and name != "span":
         return False
-    return any(FURNITURE_LABELS.search(a or b or c) for a, b, c in LABEL.findall(attributes))
+    return any(FURNITURE_LABELS.search(BESIDE.sub("", a or b or c)) for a, b, c in LABEL.findall(attributes))
 
 
 def main_text(html: str) -> str:

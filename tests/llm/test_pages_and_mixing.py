@@ -61,6 +61,13 @@ def test_short_parts_stay_with_their_article(start, end):
     assert page_text.main_text(f"<article><header><h1>Title</h1></header><p>{LONG}</p></article>") == f"Title {LONG}".strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='post with-comments'", "div class='widget'", "form id=aspnetForm"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_of_the_whole_page_are_kept(wrapper, inner):
+    html = f"<body><{wrapper}><input><select><option>One</select><{inner}><p>{LONG}</p></{inner}><div class=ad><p>Buy, now.</p></div></{wrapper.split()[0]}>"
+    assert page_text.main_text(html) == LONG.strip()
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<article><p>Hi, all.</p></article>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert {tuple(r) for r in page_text.extract_text(pages).collect()} == {(1, "Hi, all."), (2, "")}
