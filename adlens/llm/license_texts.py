@@ -1,8 +1,10 @@
 """Texts of common licences and notices, by SPDX identifier where one exists.
 
-Copyright lines are left out, as the scan ignores them.
+Short texts stand here without copyright lines, as the scan ignores them; long ones are files in licenses/.
 """
 
+from importlib.resources import files
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -67,6 +69,19 @@ on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either expres
 the specific language governing permissions and limitations under the License.
 """
 
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def long_licenses() -> list[tuple[str, str]]:
+    """Identifier and text of each file, also without the advice on use that follows the terms of some."""
+    found = []
+    for file in sorted(files("adlens.llm").joinpath("licenses").iterdir(), key=lambda x: x.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(file.name.removesuffix(".txt"), x) for x in dict.fromkeys([text, terms + end, terms])]
+    return found
+
+
 #: (identifier, text); an identifier may have several texts.
 LICENSES = [
     ("MIT", "MIT License\n" + MIT),
@@ -83,4 +98,5 @@ LICENSES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *long_licenses(),
 ]

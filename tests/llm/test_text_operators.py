@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,14 @@ def test_licences_match_in_other_spellings(spark):
     assert sorted((r.doc_id, r.license, r.line) for r in found.collect()) == [(1, "MIT", 0), (2, "MIT", 2), (6, "all-rights-reserved", 0)]
 
 
+def test_whole_licences_are_found(spark):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.2-only", "GFDL-1.3-only", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+    folder = Path(license_scan.__file__).parent / "licenses"
+    rows = [(i, (folder / f"{name}.txt").read_text(encoding="utf-8").upper(), "b", 1) for i, name in enumerate(names)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, COLUMNS), license_scan.known_licenses(spark)).where("line = 0")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == list(enumerate(names))
+
+
 def test_quality_counts_equal_brute_force():
     texts = [t for _, t, *_ in make_texts()] + ["a|b #c\na|b #c\n\n a\n"]
     counts, features = quality_rules.measure(pa.array(texts))
