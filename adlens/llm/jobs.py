@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import session
-from adlens.llm import decontamination, jaccard_join, license_scan, lm_scores, mixing, page_text, quality_rules, substring_dedup, toxicity, warc
+from adlens.llm import centroid_clustering, decontamination, jaccard_join, lexical_search, license_scan, lm_scores, mixing, page_text, quality_rules, substring_dedup, toxicity, url_filter, warc
 
 #: Target weights of the training mixture; sources of one language and domain share equally.
 MIXTURE = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
 
+#: Sites that are crawled or left out whatever their addresses contain.
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def domain() -> Column:
     """The domain of a document: the crawl, or one of the curated sources."""
@@ -84,3 +87,22 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = lm_scores.score_documents(_table(spark, data_dir, "documents"), training=~held_out)
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among 40, with its distance, how tight the clusters are and a digest of its centroid."""
+    found = centroid_clustering.cluster_vectors(_table(spark, data_dir, "embeddings"), dimensions=64, clusters=40, rounds=5, first_by=F.sha2(F.concat(F.lit("2:"), F.col("vec_id")), 256))
+    digests = found.centroids.select("cluster", F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
+    sums = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row for each cluster
+    return found.members.join(F.broadcast(sums.join(digests, "cluster")), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its address: site rules first, then a vocabulary of unwanted terms."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
