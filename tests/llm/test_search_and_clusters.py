@@ -104,7 +104,7 @@ def brute_search(documents: list[tuple], items: list[tuple], k: int) -> list[tup
 @pytest.mark.parametrize("portions", ["one portion", "many portions"])
 def test_search_equals_brute_force(spark, monkeypatch, portions):
     if portions == "many portions":
-        monkeypatch.setattr(lexical_search, "ITEM_CHARS", 60)
+        monkeypatch.setattr(lexical_search, "ITEM_CHARS", 700)
         monkeypatch.setattr(lexical_search, "CELLS", 500)
         monkeypatch.setattr(lexical_search, "FIRST_PART", 2)
     documents = make_documents()
