@@ -11,6 +11,10 @@ rules as text lines from ``--rules``.  It creates the database if needed,
 (re)builds the four outputs of the date and stores the lines it could not use;
 ``purge`` drops a date from them; ``list`` prints the stored dates.  The
 session takes its settings from ``spark-submit``.
+
+The outputs lie at ``--location``, by default the database's folder in the SQL
+warehouse.  Each command finds there what earlier ones stored, so it needs no
+catalog that outlives the session.
 """
 
 from __future__ import annotations
@@ -33,13 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data-dir", help="folder holding the tables ad_log and ip_rule_line")
     run.add_argument("--log", help="the day's raw log, a file or folder of JSON lines")
     run.add_argument("--rules", help="IP rules, a file or folder of text lines")
-    run.add_argument("--database", required=True)
     run.add_argument("--date", required=True, help="batch date, yyyyMMdd")
     purge = commands.add_parser("purge", help="drop one date from the four outputs")
-    purge.add_argument("--database", required=True)
     purge.add_argument("--date", required=True)
     listing = commands.add_parser("list", help="show the stored dates of each output")
-    listing.add_argument("--database", required=True)
+    for command in (run, purge, listing):
+        command.add_argument("--database", required=True)
+        command.add_argument("--location", help="folder that keeps the outputs; the same for every command")
     return parser
 
 
@@ -51,8 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("daily-batch", "purge"):
         daily_batch.validate_batch_date(args.date)
     spark = SparkSession.builder.appName(f"adlens-{args.command}").getOrCreate()
+    place = f" LOCATION '{args.location}'" if args.location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}{place}")
+    daily_batch.restore_batches(spark, args.database)
     if args.command == "daily-batch":
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}")
         if args.log:
             parsed = parse_log_lines(read_lines(spark, args.log), "value")
             raw, log_rejects = parsed.rows.withColumn("dt", F.lit(args.date)), parsed.rejects
@@ -63,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         daily_batch.run_daily_batch(spark, args.database, raw, rules, args.date, log_rejects).show(truncate=False)
     elif args.command == "purge":
         daily_batch.purge_batch(spark, args.database, args.date)
-    else:
+    elif spark.catalog.tableExists(f"{args.database}.{daily_batch.RUNS}"):
         for stored in daily_batch.stored_batches(spark, args.database).orderBy("table", "batch_date").toLocalIterator():
             print(*stored, sep="\t")
     return 0

@@ -13,7 +13,10 @@ the same place again.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: An input is spread when its partitions would keep at most one core in this many busy.
 IDLE_SHARE = 4
@@ -30,3 +33,21 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() * IDLE_SHARE <= target:
         return df.repartition(target)
     return df
+
+
+def deal_by_value(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt so that each partition holds rows of one value of ``column`` only, for writes partitioned by it.
+
+    There are as many partitions as the scan of ``df`` has, which follow its bytes, and enough to keep all cores busy;
+    each value gets its share of them by its rows.  So a value gets a few files of full size, and one with a third of
+    all rows isn't written by one task.  ``column`` has few values, such as the days of a log.
+    """
+    rows = dict(df.groupBy(column).agg(F.count(F.lit(1))).collect())
+    total = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    parts = {value: max(1, round(total * n / sum(rows.values()))) for value, n in rows.items()}
+    if not parts:
+        return df
+    own, place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(None).cast("int")
+    for first, (value, n) in zip(accumulate(parts.values(), initial=0), parts.items(), strict=False):
+        place = F.when(F.col(column).eqNullSafe(value), first + F.pmod(own, F.lit(n)).cast("int")).otherwise(place)
+    return df.repartitionById(sum(parts.values()), place)

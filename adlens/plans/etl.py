@@ -35,16 +35,17 @@ def geo_rules(rule_lines: DataFrame) -> DataFrame:
     )
 
 
-def log_etl(raw_log: DataFrame, rule_lines: DataFrame, how: str = "left") -> DataFrame:
+def log_etl(raw_log: DataFrame, rule_lines: DataFrame, how: str = "left", spread: bool = True) -> DataFrame:
     """Detail rows in table column order, followed by ``dt`` when the log carries it.
 
     ``how`` decides what happens to events that match no rule: ``'left'``
     keeps them with NULL geography, ``'inner'`` drops them, and ``'strict'``
     fails the job on the first one, for tables that require geography.
+    ``spread=False`` keeps the partitions of a log that was already dealt out.
     """
     if how not in ("left", "inner", "strict"):
         raise ValueError(f"how must be 'left', 'inner' or 'strict', not {how!r}")
-    events = spread_if_underpartitioned(raw_log).withColumn("__ip_long", ipv4_to_long(F.col("ip")))
+    events = (spread_if_underpartitioned(raw_log) if spread else raw_log).withColumn("__ip_long", ipv4_to_long(F.col("ip")))
     joined = range_join(events, geo_rules(rule_lines), "__ip_long", how="inner" if how == "inner" else "left")
     if how == "strict":
         unmatched = F.raise_error(F.concat(F.lit("no IP rule holds address: "), F.coalesce(F.col("ip"), F.lit("NULL"))))

@@ -39,6 +39,7 @@ JOBS = [
     (audience, "user_sessions"), (audience, "user_retention"), (audience, "click_display_match"),
     (audience, "app_audience_overlap"),
     (daily_batch, "daily_ad_batch"), (daily_batch, "batch_rerun"), (daily_batch, "batch_purge"),
+    (daily_batch, "batch_catalog_restore"),
     (streaming_jobs, "stream_word_count"), (streaming_jobs, "stream_daily_uv"),
     (streaming_jobs, "stream_area_funnel"),
     (etl, "ods_one_per_address"),
