@@ -1,32 +1,18 @@
-"""Keyed tables: catalog tables with a primary key and a hash (bucket) layout.
-
-Plain Parquet tables accept neither ``UPDATE`` nor ``MERGE``, so every change
-is a whole-table set operation: the batch is reduced to one row per key by an
-aggregation (combined on the map side, so a hot key never lands whole on one
-task), joined to the table on the key, and the result is staged, validated
-and only then written over the table.  Pure inserts are appended.
-
-The batch side of each join is broadcast after it is measured (rows and bytes) within the
-limits, so the table is joined where it lies and never shuffled by key.
-
-A failure before the final overwrite leaves the table untouched.  The final
-overwrite itself is one Spark write; it assumes a single writer per table.
-If that write fails, the staging table is kept, so the load can be repeated
-from it.  Rejected rows are written to a quarantine folder before the table
-is touched, so they always describe the input of this run.
+"""Keyed tables in buckets: a catalog table with a primary key, laid out by a hash of it.
+
+Queries that join or group such tables on the key read the buckets side by side, without a shuffle.
+Tables that are changed in place are those of ``keyed_parts``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_root
-from adlens.operators.lookup import broadcast_if_small, one_row_per_key
+from adlens.operators.lookup import broadcast_if_small
 
 DEFAULT_BUCKETS = 3
 
@@ -86,140 +72,6 @@ def create_keyed_table(
     _write_bucketed(checked.rows, name, key, buckets)
 
 
-def _staging_name(name: str) -> str:
-    return f"{name}__staging_{uuid.uuid4().hex[:10]}"
-
-
-def replace_contents(
-    spark: SparkSession,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    required: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    quarantine: str | None = None,
-) -> None:
-    """Replace the contents of keyed table ``name`` with ``rows``.
-
-    The rows are checked (keys non-NULL and unique, required columns
-    non-NULL); rejects go to the ``quarantine`` folder when one is given.
-    Accepted rows are stored in a staging table first, and the table is
-    overwritten from it only after that write has succeeded, so a failed run
-    leaves the old contents in place.  The table is created when absent.
-    """
-    checkpoint_root(spark)
-    checked = check_keys(rows.checkpoint(), key, required)  # the rows are computed once, then split
-    if quarantine is not None:
-        checked.rejects.write.mode("errorifexists").parquet(quarantine)
-    _swap_in(spark, name, checked.rows, key, buckets)
-
-
-def _swap_in(spark: SparkSession, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> None:
-    """Store rows whose keys are known to be unique, then overwrite the table from them."""
-    staging = _staging_name(name)
-    _write_bucketed(rows, staging, key, buckets)
-    if not spark.catalog.tableExists(name):
-        _write_bucketed(spark.table(staging).limit(0), name, key, buckets)
-    columns = ", ".join(f"`{c}`" for c in spark.table(name).columns)
-    spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {columns} FROM {staging}")
-    spark.sql(f"DROP TABLE {staging}")
-
-
-def _latest_per_key(batch: DataFrame, key: Sequence[str], order: str, largest: bool) -> DataFrame:
-    usable = batch
-    for c in key:
-        usable = usable.where(F.col(c).isNotNull())
-    return one_row_per_key(usable, key, [order], largest=largest).drop(order)
-
-
-def insert_new(
-    spark: SparkSession, name: str, batch: DataFrame, key: Sequence[str], order: str
-) -> None:
-    """Append batch rows whose key the table lacks; for a key repeated in the batch the
-    row with the smallest ``order`` wins.  Existing keys keep their row, so a
-    second application changes nothing.
-    """
-    first = _latest_per_key(batch, key, order, largest=False)
-    columns = spark.table(name).columns
-    existing = spark.table(name).select(*key).join(broadcast_if_small(first.select(*key)), list(key), "left_semi")
-    fresh = first.join(existing, list(key), "left_anti").select(*columns)
-    staging = _staging_name(name)
-    fresh.write.saveAsTable(staging)
-    spark.table(staging).write.insertInto(name)
-    spark.sql(f"DROP TABLE {staging}")
-
-
-def update_existing(
-    spark: SparkSession,
-    name: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Set non-key columns of keys already in the table from the batch row with the largest
-    ``order`` (NULL values included); keys absent from the table are ignored.
-    """
-    latest = _latest_per_key(batch, key, order, largest=True)
-    table = spark.table(name)
-    values = [c for c in table.columns if c not in key]
-    incoming = latest.select(*key, F.lit(True).alias("__hit"), *[F.col(c).alias(f"__new_{c}") for c in values])
-    merged = table.join(broadcast_if_small(incoming), list(key), "left").select(
-        *[
-            F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
-            for c in table.columns
-        ]
-    )
-    _swap_in(spark, name, merged, key, buckets)
-
-
-def upsert(
-    spark: SparkSession,
-    name: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Insert new keys and overwrite existing ones with the batch row of largest ``order``."""
-    latest = _latest_per_key(batch, key, order, largest=True)
-    table = spark.table(name)
-    incoming = latest.select(*table.columns)
-    kept = table.join(broadcast_if_small(incoming.select(*key)), list(key), "left_anti")
-    _swap_in(spark, name, kept.unionByName(incoming), key, buckets)
-
-
-def upsert_later(
-    spark: SparkSession,
-    name: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: Mapping[str, Column],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Insert new keys, and replace an existing row only by one that sorts after it.
-
-    ``order`` names the expressions that rows are compared by, first to last, NULL smallest; remaining
-    columns break ties, so neither repeating nor reordering batches changes the table.  The
-    table is created from the first batch.
-    """
-    def latest(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in key]
-        ranked = rows.withColumns({f"__{c}": by for c, by in order.items()})
-        return one_row_per_key(ranked, key, [*(f"__{c}" for c in order), *rest], largest=True).select(*rows.columns)
-
-    checkpoint_root(spark)
-    incoming = latest(batch.dropna(subset=list(key))).checkpoint()  # the batch is computed once, then compared
-    if not spark.catalog.tableExists(name):
-        _write_bucketed(incoming, name, key, buckets)
-        return
-    table = spark.table(name)
-    keys = broadcast_if_small(incoming.select(*key))
-    kept = table.join(keys, list(key), "left_anti")
-    rivals = table.join(keys, list(key), "left_semi").select(*incoming.columns)
-    _swap_in(spark, name, kept.unionByName(latest(rivals.unionByName(incoming))), key, buckets)
-
-
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     """Publish the table under a new name; the old name stops resolving."""
     spark.sql(f"ALTER TABLE {old} RENAME TO {new}")

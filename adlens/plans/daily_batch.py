@@ -93,7 +93,7 @@ def _ensure_table(spark: SparkSession, name: str, schema: StructType) -> None:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "batch_date")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, batch_date STRING) USING parquet"
-        f" PARTITIONED BY (batch_date) LOCATION '{_folder(spark, database, table)}'"
+        f" OPTIONS (partitionOverwriteMode = 'dynamic') PARTITIONED BY (batch_date) LOCATION '{_folder(spark, database, table)}'"
     )
 
 
@@ -144,7 +144,7 @@ def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Overwrite every ``batch_date`` present in ``rows`` in one write (dynamic partitions)."""
     _ensure_table(spark, name, rows.schema)
     ordered = rows.select(*spark.table(name).columns)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    ordered.write.insertInto(name, overwrite=True)
 
 
 def stored_day(spark: SparkSession, database: str, table: str, batch_date: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import keyed
+from adlens.operators import keyed, keyed_parts
 from adlens.plans.ad_reports import APP_REPORT_SQL, AREA_REPORT_SQL, app_report, area_report
 from adlens.plans.etl import ADDRESS_SURVIVOR_ORDER, DEFAULT_BATCH_DATE, ODS_SQL_CTE, log_etl
 from adlens.plans.log_stats import EVENT_TIME_SQL, event_time
@@ -35,24 +35,32 @@ def keyed_table_create(spark: SparkSession, data_dir: str, quarantine: str | Non
     return spark.table(build_word_table(spark, data_dir, "keyed_create", quarantine))
 
 
+def _word_table_by_parts(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The same words in a keyed table whose changes touch only the partitions concerned; returns its name."""
+    name = f"{scratch_database(spark, purpose)}.word_cnt"
+    words = read_table(spark, data_dir, "word_cnt")
+    keyed_parts.replace_contents(spark, name, words, WORD_KEY, quarantine=scratch_dir(spark, f"{purpose}_rejects"))
+    return name
+
+
 def keyed_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after inserting the batch's new words (first arrival wins)."""
-    name = build_word_table(spark, data_dir, "keyed_insert")
-    keyed.insert_new(spark, name, read_table(spark, data_dir, "word_cnt_batch"), WORD_KEY, "batch_seq")
+    name = _word_table_by_parts(spark, data_dir, "keyed_insert")
+    keyed_parts.insert_new(spark, name, read_table(spark, data_dir, "word_cnt_batch"), "batch_seq")
     return spark.table(name)
 
 
 def keyed_update_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after applying the batch's latest counts to words it already has."""
-    name = build_word_table(spark, data_dir, "keyed_update")
-    keyed.update_existing(spark, name, read_table(spark, data_dir, "word_cnt_batch"), WORD_KEY, "batch_seq")
+    name = _word_table_by_parts(spark, data_dir, "keyed_update")
+    keyed_parts.update_existing(spark, name, read_table(spark, data_dir, "word_cnt_batch"), "batch_seq")
     return spark.table(name)
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after merging the batch: latest count per word, new words inserted."""
-    name = build_word_table(spark, data_dir, "keyed_upsert")
-    keyed.upsert(spark, name, read_table(spark, data_dir, "word_cnt_batch"), WORD_KEY, "batch_seq")
+    name = _word_table_by_parts(spark, data_dir, "keyed_upsert")
+    keyed_parts.upsert(spark, name, read_table(spark, data_dir, "word_cnt_batch"), "batch_seq")
     return spark.table(name)
 
 
@@ -72,14 +80,14 @@ def keyed_table_replace(
     """The keyed area report table after replacing it with one day's report.
 
     Rows with any NULL column (such as the unmatched-address group) are
-    written to ``quarantine``; the table is overwritten only after the new rows
-    are stored and checked.
+    written to ``quarantine``; readers see the old contents until the new rows
+    are checked and stored.
     """
     database = scratch_database(spark, "keyed_replace")
     name = f"{database}.area_stat"
     report = area_report(spark, data_dir, batch_date)
     quarantine = quarantine or scratch_dir(spark, "area_stat_rejects")
-    keyed.replace_contents(spark, name, report, AREA_KEY, required=REPORT_MEASURES, quarantine=quarantine)
+    keyed_parts.replace_contents(spark, name, report, AREA_KEY, required=REPORT_MEASURES, quarantine=quarantine)
     return spark.table(name)
 
 
@@ -94,7 +102,7 @@ def app_report_keyed_replace(
     name = name or f"{scratch_database(spark, 'app_replace')}.app_stat"
     quarantine = quarantine or scratch_dir(spark, "app_stat_rejects")
     report = app_report(spark, data_dir, batch_date)
-    keyed.replace_contents(spark, name, report, APP_KEY, required=report.columns, quarantine=quarantine)
+    keyed_parts.replace_contents(spark, name, report, APP_KEY, required=report.columns, quarantine=quarantine)
     return spark.table(name)
 
 
@@ -115,7 +123,7 @@ def ods_upsert_by_ip(
     for (day,) in log.select("dt").distinct().orderBy("dt").collect():  # one row per landing day
         raw = log.where(F.col("dt").eqNullSafe(day))
         raw.where("ip IS NULL").write.mode("errorifexists").parquet(f"{quarantine}/{day}")
-        keyed.upsert_later(spark, name, log_etl(raw.where("ip IS NOT NULL"), rules), ["ip"], order)
+        keyed_parts.upsert_later(spark, name, log_etl(raw.where("ip IS NOT NULL"), rules), ["ip"], order)
     return spark.table(name).select("ip", "dt", "requestdate", "sessionid", "provincename", "cityname", "isp")
 
 

@@ -66,3 +66,7 @@ def test_restore_into_an_empty_catalog(spark, data_root):
     daily_batch.run_daily_batch(spark, database, raw, rules, "20270101")
     assert spark.table(f"{database}.ods").where("batch_date != '20270101'").count() == sum(r[2] for r in counts if r[0] == "ods")
     assert daily_batch.stored_batches(spark, database).count() == len(counts) + 4
+    # Loading some days leaves all others in place.
+    daily_batch.load_all_days(spark, database, raw.where("dt = '20260302'"), rules)
+    assert daily_batch.stored_batches(spark, database).count() == len(counts) + 4
+    assert spark.table(f"{database}.ods").count() == sum(r[2] for r in counts if r[0] == "ods")

@@ -1,4 +1,4 @@
-"""Keyed-table maintenance: insert, update and upsert on small tables, and their laws."""
+"""Bucketed keyed tables: creation with rejects, layout and renaming."""
 
 from __future__ import annotations
 
@@ -23,11 +23,6 @@ def table(spark):
     return name
 
 
-def _batch(spark):
-    rows = [(1, "b", 20), (2, "x", 100), (3, "x", 101), (4, "b", None), (5, None, 9), (6, "B", 3)]
-    return spark.createDataFrame(rows, "batch_seq long, word string, cnt int")
-
-
 def _content(spark, name):
     return dict((r["word"], r["cnt"]) for r in spark.table(name).collect())
 
@@ -38,36 +33,7 @@ def test_create_is_bucketed(spark, table):
     assert _content(spark, table) == {"a": 1, "b": 2, "c": None}
 
 
-def test_insert_new(spark, table):
-    for _ in range(2):  # applying the same batch again changes nothing
-        keyed.insert_new(spark, table, _batch(spark), ["word"], "batch_seq")
-        assert _content(spark, table) == {"a": 1, "b": 2, "c": None, "x": 100, "B": 3}
-        assert spark.table(table).count() == 5
-
-
-def test_update_existing(spark, table):
-    for _ in range(2):
-        keyed.update_existing(spark, table, _batch(spark), ["word"], "batch_seq")
-        assert _content(spark, table) == {"a": 1, "b": None, "c": None}
-
-
-def test_upsert(spark, table):
-    for _ in range(2):
-        keyed.upsert(spark, table, _batch(spark), ["word"], "batch_seq")
-        assert _content(spark, table) == {"a": 1, "b": None, "c": None, "x": 101, "B": 3}
-
-
 def test_rename(spark, table):
     keyed.rename_table(spark, table, table + "_new")
     assert not spark.catalog.tableExists(table)
     assert _content(spark, table + "_new") == {"a": 1, "b": 2, "c": None}
-
-
-def test_replace_quarantines_rows_with_nulls_before_overwriting(spark, table):
-    quarantine = scratch_dir(spark, "replace_rejects")
-    # New contents derived from the table itself: the quarantine must describe this input.
-    rows = spark.table(table).unionByName(spark.createDataFrame([("e", None)], "word string, cnt int"))
-    keyed.replace_contents(spark, table, rows, ["word"], required=["cnt"], quarantine=quarantine)
-    assert _content(spark, table) == {"a": 1, "b": 2}
-    rejected = sorted(r["word"] for r in spark.read.parquet(quarantine).collect())
-    assert rejected == ["c", "e"]
