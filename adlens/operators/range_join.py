@@ -14,11 +14,11 @@ width, and the arrays are filtered with the ``between`` test.
 
 The expanded range side is measured (rows and bytes) before planning: within
 the limits it is broadcast and the large point side is never
-shuffled (so a hot address cannot skew anything); above it the join
-falls back to a shuffled equi-join on the bin, where adaptive execution
-splits skewed bins.  Streams run without adaptive execution, so there the
-points of a bin are dealt over a fixed number of parts, and each part gets a
-copy of the bin's ranges.
+shuffled (so a hot address cannot skew anything).  Above them the ranges
+aren't expanded: the distinct points meet the ranges interval by interval
+(``match_values``), and the points take up their matches by an equi-join, where adaptive
+execution splits hot points.  Streams keep the bins: the points of a bin are
+dealt over a fixed number of parts, and each part gets a copy of the bin's ranges.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.intervals import match_values
 from adlens.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, measured_size
 
 DEFAULT_BIN_BITS = 16
@@ -41,6 +42,7 @@ _WIDTH = "__bin_bits"
 _BIN = "__range_bin"
 _POINT_BIN = "__point_bin"
 _POINT = "__point_value"
+_FOUND = "__found_value"
 
 
 def expand_to_bins(ranges: DataFrame, start: str, end: str, bin_bits: int = DEFAULT_BIN_BITS) -> DataFrame:
@@ -99,7 +101,10 @@ def range_join(
     binned = expand_to_bins(ranges, start, end, bin_bits)
     rows, size, widths = measured_size(binned, F.collect_set(_WIDTH))
     small = rows <= max_broadcast_rows and size <= max_broadcast_bytes
-    parts = STREAM_PARTS if points.isStreaming and not small else 1
+    if not small and not points.isStreaming:
+        found = match_values(keyed.select(F.col(_POINT).cast("long").alias(_FOUND)).distinct(), ranges, start, end)
+        return keyed.join(found, F.col(_POINT) == F.col(_FOUND), how).drop(_POINT, _FOUND)
+    parts = STREAM_PARTS if not small else 1
     if len(widths) > 1:
         return _join_by_widths(keyed, binned, sorted(widths), start, end, how, small, parts)
     binned = _copy_bins(binned.drop(_WIDTH), _BIN, parts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators.intervals import resolve_overlaps
 from adlens.functions.ip import ipv4_to_long
 from adlens.operators.funnel import funnel, funnel_report, spend_measures
 from adlens.operators.partitioning import spread_if_underpartitioned
@@ -111,6 +112,12 @@ def ip_rules_parse(spark: SparkSession, data_dir: str, quarantine: str | None =
     return parsed.rows
 
 
+def ip_rules_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IP rules without overlaps: every address number has the geography of the narrowest rule that holds it."""
+    rules = parse_ip_rules(read_table(spark, data_dir, "ip_rule_line")).rows
+    return resolve_overlaps(rules.select("start_ip", "end_ip", "province", "city", "isp"), "start_ip", "end_ip")
+
+
 def ip_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged address with its number (NULL where the text does not parse)."""
     return read_table(spark, data_dir, "ad_log").select("ip", ipv4_to_long(F.col("ip")).alias("ip_long"))
