@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.functions.ip import is_dotted_quad
 from adlens.plans.etl import IP_RULES_SQL
 from adlens.operators.overlap import overlapping_pairs
+from adlens.operators.visitors import active_users, daily_summaries
 from adlens.session import scratch_dir
 from adlens.sources.files import read_table
 from adlens.sources.parsers import parse_ip_rules
@@ -99,6 +100,17 @@ def daily_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy(event_day(F.col("requestdate")).alias("day")).agg(approx_distinct("userid").alias("uv_est"))
 
 
+def rolling_uv_approx(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Users of each day, and of the 7 and 30 days that end with it, estimated from one stored summary per day.
+
+    The summaries go to ``folder``, by default a new one; the log isn't read again for longer periods.
+    """
+    folder = folder or scratch_dir(spark, "daily_users")
+    log = read_table(spark, data_dir, "ad_log")
+    daily_summaries(log, event_date(F.col("requestdate")), "userid").write.mode("errorifexists").parquet(folder)
+    return active_users(spark.read.parquet(folder), spans=(1, 7, 30))
+
+
 def device_uv_by_app_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices (``uuid``) per app from HyperLogLog sketches."""
     log = read_table(spark, data_dir, "ad_log")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from adlens.operators.partitioning import spread_if_underpartitioned
 from adlens.plans import ad_reports, daily_batch, org
 from adlens.session import scratch_database, scratch_dir
 from adlens.sources.files import read_table
-from adlens.sources.jdbc import JdbcConnection, read_jdbc, write_jdbc_new
+from adlens.sources.jdbc import JdbcConnection, read_jdbc, read_jdbc_evenly, write_jdbc_new
 
 
 def _plan(df) -> str:
@@ -47,6 +48,22 @@ def test_jdbc_parallel_read_pushes_filters_and_matches(spark):
     assert sorted(map(tuple, single.collect())) == sorted(map(tuple, parallel.collect()))
 
 
+def test_jdbc_ranges_of_a_skewed_column_hold_similar_row_counts(spark):
+    conn = JdbcConnection(url=f"jdbc:derby:{scratch_dir(spark, 'jdbc_skew')}/db;create=true",
+                          driver="org.apache.derby.jdbc.EmbeddedDriver")
+    rows = [(i, i**3 if i < 990 else None) for i in range(1000)] + [(1000 + i, 7) for i in range(20)]
+    write_jdbc_new(spark.createDataFrame(rows, "id int, cnt long"), conn, "t")
+    read = read_jdbc_evenly(spark, conn, "t", "cnt", 4)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.2 * min(sizes)
+    assert Counter(map(tuple, read.collect())) == Counter(rows)
+    assert "GreaterThanOrEqual(cnt" in _plan(read)
+    for column, parts in (("cnt", 1), ("id", 40)):
+        assert read_jdbc_evenly(spark, conn, "t", column, parts).count() == len(rows)
+    write_jdbc_new(spark.createDataFrame([], "id int, cnt long"), conn, "empty")
+    assert read_jdbc_evenly(spark, conn, "empty", "cnt", 4).count() == 0
+
+
 def test_flagship_plan_reads_few_columns_and_pushes_the_day(spark, data_root):
     df = ad_reports.area_report(spark, f"{data_root}/sf0.01")
     plan = _plan(df)
