@@ -3,11 +3,13 @@
 Voters are words (a lexicon) and word beginnings (patterns).  Each votes "toxic" on the texts that hold it and
 abstains on others.  The voters come from labelled examples, so they follow the languages of the corpus.
 
-A generative label model then explains the votes: every text has a hidden true label, and each voter speaks up
-at one rate in toxic texts and another in clean ones.  Voters that repeat each other, as a word and its
+A generative label model then explains the votes alone: every text has a hidden true label, and each voter speaks
+up at one rate in toxic texts and another in clean ones.  Voters that repeat each other, as a word and its
 beginning do, are seen from their correlation and share one vote's weight.  Expectation maximisation fits rates
-and correlations; the given labels take part as one more voter that can be wrong.  A linear classifier is
+and correlations.  The given labels choose the voters and have no other part.  A linear classifier is
 trained on the model's posterior labels and scores any text.
+
+The driver only passes on term hashes and weights: tasks count, and one task fits the model to the bounded sample.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from adlens.llm.words import Words, mix, slices, split_words, text_bytes
 SAMPLE_ROWS = 16_000  # labelled texts that the model is fitted to, about
 MOST_VOTERS = 400
 PREFIXES = range(4, 12)  # bytes of a word's beginning that can be a pattern
-LEAST_VARIANCE = 0.02  # of a voter within a class; no voter, the given labels included, is taken to be always right
+NO_VOTE = 0.02  # chance that a text without any vote is toxic
 LEAST_TEXTS = 4  # toxic examples that a voter must be seen in
 
 #: Anything but a letter separates words here.
@@ -81,25 +83,34 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.votes(texts) @ self.weights + self.bias)))
 
 
-def _in_toxic(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Terms that enough toxic examples hold, sorted, and how many hold each."""
+def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of some texts, and how many of the texts hold each."""
     held = [np.zeros(0, np.uint64)]
-    for part in slices(texts):
-        for hashes, text_of in _terms(part["text"]):
-            order = np.lexsort((hashes, text_of))
-            fresh = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))[: len(order)]
-            held.append(hashes[order[fresh]])
-    terms, count = np.unique(np.concatenate(held), return_counts=True)
-    return terms[count >= LEAST_TEXTS], count[count >= LEAST_TEXTS]
+    for hashes, text_of in _terms(texts):
+        order = np.lexsort((hashes, text_of))
+        fresh = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))[: len(order)]
+        held.append(hashes[order[fresh]])
+    return np.unique(np.concatenate(held), return_counts=True)
 
 
-def choose_voters(examples: DataFrame, share: float) -> np.ndarray:
-    """Terms seen far more often in toxic examples than in clean ones; `share` of the examples are toxic.
+def _in_toxic(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that enough toxic examples hold, sorted, and how many hold each."""
 
-    Only the toxic texts come to the driver; the tasks count the terms in all examples.
-    """
-    found = examples.where("toxic = 1").select("text").toArrow().combine_chunks()
-    terms, bad = _in_toxic(found.to_batches()[0]) if len(found) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for whole in batches for part in slices(whole)):
+            terms, count = _text_counts(part["text"])
+            yield pa.record_batch([pa.array(terms.view(np.int64)), pa.array(count)], names=["term", "texts"])
+
+    counted = examples.where("toxic = 1").select("text").mapInArrow(run, "term long, texts long")
+    found = counted.groupBy("term").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).toArrow()
+    terms = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], found["texts"].to_numpy()[order]
+
+
+def choose_voters(examples: DataFrame, share: float) -> np.ndarray:
+    """Terms seen far more often in toxic examples than in clean ones; `share` of the examples are toxic."""
+    terms, bad = _in_toxic(examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(terms), np.int64)
@@ -115,22 +126,27 @@ def choose_voters(examples: DataFrame, share: float) -> np.ndarray:
     return np.sort(terms[best[gain[best] > 0]])
 
 
-def label_model(votes: np.ndarray, given: np.ndarray, turns: int = 20) -> np.ndarray:
-    """Chance that each text is toxic, from correlated votes and the given labels."""
-    votes = np.concatenate([votes, given[:, None]], axis=1).astype(np.float32)
-    n, together = len(votes), (votes.T @ votes).astype(np.float64)
-    chance = given * 0.9 + 0.05
+def label_model(votes: np.ndarray, turns: int = 30) -> np.ndarray:
+    """Chance that each text is toxic, from correlated votes.
+
+    A vote counts by how much oftener its voter speaks up in toxic texts than in clean ones.  A voter whose votes
+    correlate with others' by r repeats r**3 of a vote of each: nearly all of a copy, little of one that
+    merely occurs in the same kind of text.  Silence says nothing, as most toxic texts use few of the terms.
+    Where all voters repeat each other, there is nothing to tell good ones from poor ones by, and any vote
+    counts as it was chosen: for a toxic text, nine times in ten.
+    """
+    votes = votes.astype(np.float32)
+    chance = as_chosen = np.where(votes.any(axis=1), 0.9, NO_VOTE)
     for _ in range(turns):
-        parts = [chance, 1 - chance]
-        sizes = [w.sum() + 1e-6 for w in parts]
-        rates = [(w.astype(np.float32) @ votes) / size for w, size in zip(parts, sizes, strict=True)]
-        # Covariance of the votes within the classes: voters that speak up together share their weight.
-        within = (together - sum(size * np.outer(r, r) for r, size in zip(rates, sizes, strict=True))) / n
-        within[np.diag_indices_from(within)] += LEAST_VARIANCE
-        weights = np.linalg.solve(within, rates[0] - rates[1])
-        total = votes @ weights.astype(np.float32) - (rates[0] + rates[1]) @ weights / 2 + np.log(sizes[0] / sizes[1])
-        chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-    return chance
+        classes = [chance, 1 - chance]
+        toxic, clean = ((c.astype(np.float32) @ votes + 0.1) / (c.sum() + 1) for c in classes)
+        apart = votes - np.stack(classes, axis=1).astype(np.float32) @ np.stack([toxic, clean]).astype(np.float32)
+        together = apart.T @ apart
+        spread = np.sqrt(np.diag(together)) + 1e-6
+        repeats = (np.clip(together / np.outer(spread, spread), 0, 1) ** 3).sum(axis=1)
+        weights = np.log(toxic / clean) / np.maximum(repeats, 1)
+        chance = 1 / (1 + np.exp(-np.clip(np.log(NO_VOTE / (1 - NO_VOTE)) + votes @ weights.astype(np.float32), -30, 30)))
+    return chance if (chance > 0.5).any() else as_chosen
 
 
 def train_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 0.1, turns: int = 25) -> tuple[np.ndarray, float]:
@@ -161,13 +177,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for whole in batches for part in slices(whole)):
             bits = [x.tobytes() for x in np.packbits(model.votes(part["text"]) > 0, axis=1)]
-            yield pa.record_batch([part["toxic"], pa.array(bits, pa.binary())], names=["toxic", "votes"])
+            yield pa.record_batch([pa.array(bits, pa.binary())], names=["votes"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.sort(np.array([x for batch in batches for x in batch["votes"].to_pylist()], object))  # the order of tasks doesn't matter
+        bits = np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -(-len(model.voters) // 8))
+        votes = np.unpackbits(bits, axis=1, count=len(model.voters))
+        weights, bias = train_classifier(votes, label_model(votes))
+        yield pa.record_batch([pa.array([weights]), pa.array([bias])], names=["weights", "bias"])
 
-    found = examples.mapInArrow(vote, "toxic long, votes binary").toArrow()
-    bits = np.frombuffer(b"".join(found["votes"].to_pylist()), np.uint8).reshape(len(found), -(-len(model.voters) // 8))
-    votes, toxic = np.unpackbits(bits, axis=1, count=len(model.voters)), found["toxic"].to_numpy()
-    model.weights, model.bias = train_classifier(votes, label_model(votes, toxic))
-    return model
+    found = examples.select("text").mapInArrow(vote, "votes binary").repartition(1).mapInArrow(fit, "weights array<double>, bias double").first()
+    return ToxicityModel(model.voters, np.array(found.weights), found.bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -194,6 +194,20 @@ def test_trees_learn_and_keep_constraints():
     assert trees.fit(rows[:0], labels[:0], np.zeros(3)).score(rows[:2]).tolist() == [0.5, 0.5]
 
 
+def test_label_model_outvotes_copies_of_a_poor_voter():
+    # Made-up votes: toxic texts use few of forty terms, and five voters repeat a poor one.  No label is given.
+    rng = np.random.default_rng(7)
+    truth = rng.random(6000) < 0.12
+    good = rng.random((6000, 40)) < np.where(truth, 0.08, 0.0005)[:, None]
+    poor = rng.random(6000) < np.where(truth, 0.2, 0.08)
+    votes = np.column_stack([good, *[poor] * 6])
+    found = toxicity.label_model(votes) > 0.5
+    assert (found == truth).mean() > 0.97
+    assert max(((votes.sum(axis=1) >= n) == truth).mean() for n in range(1, 9)) < 0.93  # counting takes the copies for six opinions
+    assert found[good.any(axis=1)].all() and not found[poor & ~good.any(axis=1)].any()
+    assert toxicity.label_model(np.zeros((3, 0), np.uint8)).tolist() == pytest.approx([toxicity.NO_VOTE] * 3)
+
+
 def test_toxicity_model_finds_held_out_texts(spark):
     # Made-up insults, in a language without words of its own.
     rng = random.Random(2)
