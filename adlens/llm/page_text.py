@@ -41,6 +41,8 @@ FURNITURE_LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|navbar|nav|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Parts of names that say nothing about what an element holds.
+LAYOUT = re.compile(r"(?:\d+|area|bar|block|box|bottom|button|buttons|container|form|group|icons|inner|item|items|left|links?|list|module|outer|panel|posts?|right|row|section|signup|slot|top|unit|wrap|wrapper|)\Z", re.I)
 #: Names such as has-sidebar, which tell what stands beside or inside an element.
 BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)[_-]\S+", re.I)
 #: Labels of what readers wrote, which can be longer than the article.
@@ -48,6 +50,9 @@ READERS = re.compile(r"comment|disqus|replies|respond", re.I)
 #: Class, id or role of an element that holds the article of a page.
 CONTENT_LABELS = {"article", "article-body", "content", "entry", "entry-content", "main", "post", "post-content", "story"}
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？]")
+#: Elements that only format text.  Browsers repeat an unclosed one three times at most, and nest elements 512 deep.
+FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
+DEEPEST = 512
 KEPT_SHARE = 0.1  # of the best container's ratio that a path needs
 
 
@@ -113,12 +118,14 @@ def _scan(html: str, articles: list[tuple]) -> Iterator[tuple[int, tuple[str, ..
         while homes[-1][0] > len(stack):
             homes.pop()
         around = tuple(w for w in around if w[0] <= len(stack))
+        if len(stack) >= DEEPEST or name in FORMATTING and stack.count(name) >= 3:
+            continue
         stack.append(name)
         if name in ("article", "main") or name in CONTAINERS and CONTENT_LABELS & {x for found in LABEL.findall(tag[3]) for x in "".join(found).lower().split()}:
             homes.append((len(stack), at))
         if hidden:
             continue
-        labelled = name not in ("html", "body") and _labelled(name, tag[3])
+        labelled = name not in ("html", "body") and _labelled(name, tag[3], homes[-1][1] > 0 and homes[-1][0] < len(stack))
         if name in ("article", "main"):
             if not labelled:
                 articles.append(around)
@@ -128,19 +135,29 @@ def _scan(html: str, articles: list[tuple]) -> Iterator[tuple[int, tuple[str, ..
             around = (*around, (len(stack), at, bool(READERS.search(tag[3]))))
 
 
-def _labelled(name: str, attributes: str) -> bool:
+def _labelled(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether a label marks page furniture.
+
+    Within an article, a name such as social-history is one of its subjects: there all parts of a name must be
+    furniture or layout, as in share-buttons, or tell of readers' comments.
+    """
     if not attributes or name not in CONTAINERS and name not in BLOCKS and name != "span":
         return False
-    return any(FURNITURE_LABELS.search(BESIDE.sub("", a or b or c)) for a, b, c in LABEL.findall(attributes))
+    for found in LABEL.findall(attributes):
+        for label in BESIDE.sub("", "".join(found)).split():
+            if FURNITURE_LABELS.search(label) and (not in_article or READERS.search(label) or all(LAYOUT.match(x) or FURNITURE_LABELS.match(x) for x in re.split("[_-]", label))):
+                return True
+    return False
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty if there is none."""
-    pieces = list(_pieces(html))
+    pieces = _pieces(html)
+    containers = {path: max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0) for path in {p for _, p, _, _ in pieces}}
     sums = defaultdict(lambda: [0, 0, 0])  # characters, punctuation and pieces
     for _, path, text, _ in pieces:
         if length := len(text.strip()):
-            container = max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)
+            container = containers[path]
             for key in {path, path[:container]}:
                 held = sums[key, key is path and container < len(path)]
                 held[0] += length
@@ -151,13 +168,12 @@ def main_text(html: str) -> str:
     homes: dict[int, float] = defaultdict(float)  # ratio of the best container of each article
     for _, path, _, home in pieces:
         if home:
-            homes[home] = max(homes[home], ratio.get((path[: max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)], False), 0))
+            homes[home] = max(homes[home], ratio.get((path[: containers[path]], False), 0))
     kept: dict[tuple[tuple[str, ...], int], bool] = {}
     blocks: dict[int, list[str]] = defaultdict(list)
     for block, path, text, home in pieces:
         if (path, home) not in kept:
-            container = path[: max((i for i, name in enumerate(path, 1) if name in CONTAINERS), default=0)]
-            whole = ratio.get((container, False), 0)
+            whole = ratio.get((path[: containers[path]], False), 0)
             own = max((ratio.get((path, True), whole) + whole) / 2, homes[home] / 2 if home else 0) * (1 + 4 * bool({"article", "main"} & {*path}))
             kept[path, home] = own >= KEPT_SHARE * best
         if kept[path, home]:

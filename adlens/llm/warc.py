@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) in which repeated payloads are stored once.
 
-Headers, not payloads, are shuffled by payload digest to find the first page with each payload.  That page
-becomes a response record; the others become revisit records that refer to it.  Reading joins revisits back
+Headers are shuffled by payload digest to find the first page with each payload.  That page
+becomes a response record; the others become revisit records that refer to it.  Payloads move once, unless the
+revisits are few enough to be broadcast, to meet what was found about them.  Reading joins revisits back
 to their responses.
 
 The archives are UTF-8 text, so Spark's text writer makes them: its line separator is the blank lines that end
@@ -28,11 +29,11 @@ _FIELDS = ["record_type", "page_id", "refers_to", "url", "payload_digest", "payl
 
 
 def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Pages whose payload an earlier page has: page_id and refers_to, the smallest id with that payload."""
+    """Pages whose payload an earlier page has: page_id, digest and refers_to, the smallest id with that payload."""
     headers = pages.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes"))
     headers = headers.where(F.col("bytes") >= min_bytes).select("page_id", "digest")
     first = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last > refers_to")
-    return headers.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return headers.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _record(date: str) -> Column:
@@ -65,13 +66,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 10
     """Write a record for each row of `pages` (page_id, url and html) to gzip-compressed archives in a new folder.
 
     Of rows with equal payloads of at least `min_bytes` bytes, that with the smallest page_id is the
-    response and the others revisit it; rows that repeat that page_id are responses too.  A NULL html is an
+    response and the others revisit it; rows that repeat that page_id are responses too.  Rows that share a
+    page_id but not their payload are told apart by its digest, and each keeps its own.  A NULL html is an
     empty payload.  A row without page_id is a response with a random record id.  A NULL url has no header;
     line breaks in a url become spaces.  An empty table gives a folder without records.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
     size, rows = pages.agg(F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)), F.count("*")).first()
-    records = pages.join(revisits(pages, min_bytes), "page_id", "left").select(_record(date))
+    records = pages.withColumn("digest", F.sha2("payload", 256)).join(revisits(pages, min_bytes), ["page_id", "digest"], "left").select(_record(date))
     per_file = max(1, rows * FILE_BYTES // max(size, FILE_BYTES)) if rows else 1
     records.write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=per_file).text(folder)
 
@@ -123,7 +125,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def resolve(records: DataFrame) -> DataFrame:
     """Records with `payload_bytes` of the full payload, which for a revisit is that of its response."""
     sized = records.select("record_type", "page_id", "refers_to", "url", "payload_digest", F.octet_length("payload").cast("long").alias("own_bytes"))
-    responses = sized.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max("own_bytes").alias("their_bytes"))
-    referred = sized.where("record_type = 'revisit'").select("refers_to").distinct()
-    known = responses.join(referred, "refers_to")
-    return sized.join(known, "refers_to", "left").withColumn("payload_bytes", F.coalesce("own_bytes", "their_bytes")).drop("own_bytes", "their_bytes")
+    responses = sized.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("own_bytes").alias("their_bytes"))
+    referred = sized.where("record_type = 'revisit'").select("refers_to", "payload_digest").distinct()
+    known = responses.join(referred, ["refers_to", "payload_digest"])
+    return sized.join(known, ["refers_to", "payload_digest"], "left").withColumn("payload_bytes", F.coalesce("own_bytes", "their_bytes")).drop("own_bytes", "their_bytes")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from hashlib import sha256
+from time import perf_counter
 
 import pytest
 
@@ -68,6 +69,29 @@ def test_wrappers_of_the_whole_page_are_kept(wrapper, inner):
     assert page_text.main_text(html) == LONG.strip()
 
 
+@pytest.mark.parametrize("part", ["<section class=social-history>{}</section>", "<p class='notice-period'>{}</p>", "<div id=share_prices>{}</div>"])
+def test_subjects_of_an_article_are_no_furniture(part):
+    whole = f"<article><p>{LONG}</p>{part.format(LONG)}<div class='share-buttons'>Like, now.</div><div class=comment-thread>{LONG}</div><p class=ad>Buy, now.</p></article>"
+    assert page_text.main_text(whole) == f"{LONG}{LONG}".strip()
+
+
+@pytest.mark.parametrize("tag", ["b", "b><i", "div", "p><x"])
+def test_unclosed_tags_take_linear_time(tag):
+    begin = perf_counter()
+    assert page_text.main_text(f"<article><p>{LONG}" + f"<{tag}>word, " * 50_000).count("word") == 50_000
+    assert perf_counter() - begin < 12  # it took minutes when every tag made paths longer
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    copied, own = "c" * 150, "o" * 170
+    pages = spark.createDataFrame([(2, "u", copied), (9, "v", copied), (9, "w", own), (11, "x", own)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "a"), date="2026-01-01T00:00:00Z")
+    records = warc.resolve(warc.read_archives(spark, str(tmp_path / "a"))).collect()
+    assert sorted((r.page_id, r.url, r.record_type, r.refers_to, r.payload_bytes) for r in records) == [
+        (2, "u", "response", None, 150), (9, "v", "revisit", 2, 150), (9, "w", "response", None, 170), (11, "x", "revisit", 9, 170),
+    ]
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<article><p>Hi, all.</p></article>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert {tuple(r) for r in page_text.extract_text(pages).collect()} == {(1, "Hi, all."), (2, "")}
