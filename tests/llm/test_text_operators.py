@@ -142,6 +142,26 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontamination.find_passages(documents.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "No table."), (2, "photograph"), (3, "Σοφός"), (4, "?!"), (None, "seven"), (5, "photograph")]
+    rows = [(1, "It is notable."), (2, "No-table rule; a PHOTOGRAPH, photograph"), (3, "photographs of seventy"), (4, "ΣΟΦΌΣ"), (5, "no"), (6, "table"), (7, "seven"), (8, None)]
+    documents, benchmark = spark.createDataFrame([(i, t, "b", 1) for i, t in rows], COLUMNS), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(documents, benchmark).collect()
+    plain = lambda text: re.findall(r"[^\W_]+", (text or "").upper())
+    expected = {(i, item) for i, text in rows for item, words in items for at in range(len(plain(text))) if plain(words) and plain(text)[at : at + len(plain(words))] == plain(words)}
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) == 5
+    assert all(r.short and r.edits == 0 for r in found)
+    assert {dict(rows)[r.doc_id][r.start : r.end] for r in found} == {"No-table", "PHOTOGRAPH", "ΣΟΦΌΣ", "seven"}
+
+
+def test_benchmark_items_in_capitals_are_found(spark):
+    item = "Ο σοφός άνθρωπος μαθαίνει από τους άλλους και ο λόγος τους μένει."
+    documents = spark.createDataFrame([(1, f"... {item.upper()}", "b", 1), (2, item, "b", 1)], COLUMNS)
+    for text in (item, item.upper()):
+        found = decontamination.find_passages(documents, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
+        assert {(r.doc_id, r.edits, r.short) for r in found} == {(1, 0, False), (2, 0, False)}
+
+
 def test_benchmark_in_slices_gives_the_same(spark, monkeypatch):
     rng = random.Random(5)
     items = [(i, " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(20))) for i in range(12)]
