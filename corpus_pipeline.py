@@ -38,8 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), q=12, edit_rate=0.05))
+    """Reject documents that hold a benchmark item, short ones aside, as those occur by chance."""
+    return _without(docs, decontamination.find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), q=12, edit_rate=0.05).where("NOT short"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
