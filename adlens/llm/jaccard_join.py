@@ -8,10 +8,11 @@ four steps, all exact for 58-bit shingle hashes:
 2. Shingles are ordered globally, rare ones first.  Linked sets share a shingle among the first
    n - ceil(threshold * n) + 1 of both, so sets joined through such prefix shingles form clusters that no
    link leaves.  Documents with equal sets are one class and travel as one set.
-3. Each cluster's ordered sets form a prefix tree.  Each set walks the tree: sets with a common beginning
-   share the overlap counted so far, and a subtree is left as soon as the shingles that remain cannot
-   reach the overlap needed.  Sets already known to be connected are not compared again, so a group of
-   thousands of near copies costs about as many comparisons as it has members.
+3. Each cluster's ordered sets form a prefix tree.  Each set walks the tree towards the sets with which it
+   shares a prefix shingle: sets with a common beginning share the overlap counted so far, and a subtree is
+   left as soon as the shingles that remain cannot reach the overlap needed.  Sets already known to be
+   connected are not compared again, so a group of thousands of near copies costs about as many
+   comparisons as it has members.
 4. A cluster too large for one task is dealt into parts that are joined pairwise.
 """
 
@@ -70,6 +71,30 @@ class _Shingles:
         self.buckets = ((self.keys >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
 
 
+class _Holders:
+    """Which sets hold each shingle among their first ones; linked sets share such a shingle."""
+
+    def __init__(self, paths: list[np.ndarray], firsts: np.ndarray) -> None:
+        self.firsts = [path[: max(0, n)] for path, n in zip(paths, firsts.tolist(), strict=True)]
+        shingles = np.concatenate(self.firsts)
+        order = np.argsort(shingles, kind="stable")
+        self.sets = np.repeat(np.arange(len(paths)), [len(x) for x in self.firsts])[order]
+        self.begins = np.searchsorted(shingles[order], np.arange(int(shingles.max(initial=-1)) + 2))
+        self.open = np.diff(self.begins) > 1
+
+    def later(self, i: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sets after set i that share first shingles with it and aren't in its group yet, and how many they share."""
+        found = [np.zeros(0, np.int64)]
+        for shingle in self.firsts[i][self.open[self.firsts[i]]].tolist():
+            begin, end = self.begins[shingle : shingle + 2]
+            sets = self.sets[begin + np.searchsorted(self.sets[begin:end], i, side="right") : end]
+            others = sets[group[sets] != group[i]]
+            found.append(others)
+            # Groups only grow, so sets of one group never need this shingle again.
+            self.open[shingle] = len(others) > 0
+        return np.unique(np.concatenate(found), return_counts=True)
+
+
 def link_sets(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The smallest id that links reach from each set.
 
@@ -79,7 +104,7 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percen
     tokens, of = np.unique(np.concatenate(sets), return_inverse=True)
     paths = np.split(of.astype(">u4"), np.cumsum([len(s) for s in sets])[:-1])
     order = sorted(range(n), key=lambda i: paths[i].tobytes())
-    paths, sizes, group = [paths[i].astype(np.int64) for i in order], sizes[order], ids[order].copy()
+    paths, sizes, ids = [paths[i].astype(np.int64) for i in order], sizes[order], ids[order]
     lengths = np.array([len(p) for p in paths])
     # shared[i]: depth at which path i leaves path i - 1; together they are the prefix tree.
     shared = np.zeros(n + 1, np.int64)
@@ -87,37 +112,44 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percen
         least = min(lengths[i - 1], lengths[i])
         differ = paths[i - 1][:least] != paths[i][:least]
         shared[i] = differ.argmax() if differ.any() else least
+    holders = _Holders(paths, lengths - needed(sizes, percent) + 1)
+    # Links join groups; a group is named after any of its members until the end.
+    group, members = np.arange(n), [[i] for i in range(n)]
     held = np.zeros(len(tokens), bool)
     overlap = np.zeros(int(lengths.max()) + 1, np.int64)
     for i in range(n - 1):
-        rest = np.flatnonzero((group[i + 1 :] != group[i]) & (100 * np.minimum(sizes[i + 1 :], sizes[i]) >= percent * np.maximum(sizes[i + 1 :], sizes[i]))) + i + 1
+        rest, met = holders.later(i, group)
+        small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
+        # Beyond its first shingles a set has one less than it needs, so that many more can be shared at most.
+        most = np.minimum(small, met + needed(large, percent) - 1)
+        rest = rest[(100 + percent) * most >= percent * (small + large)]
         if not len(rest):
             continue
         held[paths[i]] = True
         overlap[: lengths[i] + 1] = np.arange(lengths[i] + 1)  # the walk starts on the set's own path
-        at, skip_to = i, 0
-        for j in rest.tolist():
-            if j < skip_to or group[j] == group[i]:
+        depth = cut = int(lengths.max())
+        for j, common in zip(rest.tolist(), np.minimum.reduceat(shared[: rest[-1] + 1], np.append(i, rest[:-1]) + 1).tolist(), strict=True):
+            depth = min(depth, common)  # where path j leaves the last path walked
+            if depth > cut or group[j] == group[i]:
                 continue
-            depth = int(shared[at + 1 : j + 1].min())
             path = paths[j]
             overlap[depth + 1 : lengths[j] + 1] = overlap[depth] + np.cumsum(held[path[depth:]])
-            at = j
+            depth = cut = int(lengths[j])
             total = int(overlap[lengths[j]])
             if 100 * total >= percent * (int(sizes[i]) + int(sizes[j]) - total):
-                low, high = sorted((group[i], group[j]))
-                group[group == high] = low
+                small, large = sorted((int(group[i]), int(group[j])), key=lambda g: len(members[g]))
+                group[members[small]] = large
+                members[large] += members[small]
                 continue
             # Down a path, set i loses the shingles that the path has passed over, and the union grows by the path's own.
             most = lengths[i] - np.searchsorted(paths[i], path, side="right") + overlap[1 : lengths[j] + 1]
             least = sizes[i] + np.arange(1, lengths[j] + 1) - overlap[1 : lengths[j] + 1]
             cut = int(np.searchsorted(percent * least - 100 * most, 0, side="right"))
-            if cut < lengths[j]:
-                leaves = np.flatnonzero(shared[j + 1 :] <= cut)
-                skip_to = j + 1 + int(leaves[0])
         held[paths[i]] = False
+    smallest = np.full(n, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, group, ids)
     result = np.empty(n, np.int64)
-    result[order] = group
+    result[order] = smallest[group]
     return result
 
 
