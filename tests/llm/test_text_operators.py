@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -114,6 +116,14 @@ def test_link_sets_equals_all_pairs():
         assert jaccard_join.link_sets(ids, sizes, sets, 80).tolist() == group.tolist()
 
 
+def test_unlinked_sets_with_common_shingles_are_joined_quickly():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(np.append([i, i + 1], 10_000 + rng.choice(5000, 100, replace=False))).astype(np.uint64) for i in range(3000)]
+    start = time.monotonic()
+    assert jaccard_join.link_sets(np.arange(3000), np.array([len(x) for x in sets]), sets, 80).tolist() == list(range(3000))
+    assert time.monotonic() - start < 30  # comparing all pairs takes minutes
+
+
 def test_connected_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7), (103, 101)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
@@ -188,6 +198,28 @@ def test_whole_licences_are_found(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == list(enumerate(names))
 
 
+@pytest.mark.parametrize("width", [35, 66, 80, 10**6])
+def test_licences_are_found_however_their_lines_break(spark, width):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in folder.iterdir()}
+    texts["Apache-2.0"] = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 The Example Authors")
+    mit = next(text for name, text in license_scan.LICENSES if name == "MIT")
+    texts["MIT"] = "Copyright Example, Inc. and other contributors. All rights reserved.\n" + mit.removeprefix("MIT License\n")
+    wrap = lambda text: "\n\n".join(textwrap.fill(" ".join(part.split()), width, break_long_words=False, break_on_hyphens=False) for part in re.split(r"\n\s*\n", text))
+    rows = [(i, wrap(text), "b", 1) for i, text in enumerate(texts.values())]
+    rows.append((99, wrap(mit + " This sentence is no part of it."), "b", 1))
+    found = license_scan.find_licenses(spark.createDataFrame(rows, COLUMNS), license_scan.known_licenses(spark)).where("line = 0")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == list(enumerate(texts))
+
+
+def test_licences_of_empty_tables_and_general_talk_of_copyright(spark):
+    known = license_scan.known_licenses(spark)
+    documents = spark.createDataFrame([(1, "Copyright law protects works.\n\nAll rights reserved.", "b", 1)], COLUMNS)
+    assert [(r.license, r.line) for r in license_scan.find_licenses(documents, known).collect()] == [("all-rights-reserved", 3)]
+    assert license_scan.find_licenses(documents.limit(0), known).count() == 0
+    assert license_scan.find_licenses(documents, known.limit(0)).count() == 0
+
+
 def test_quality_counts_equal_brute_force():
     texts = [t for _, t, *_ in make_texts()] + ["a|b #c\na|b #c\n\n a\n"]
     counts, features = quality_rules.measure(pa.array(texts))
