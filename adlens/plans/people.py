@@ -123,8 +123,8 @@ def hobby_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def hobbies_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and hobbies per name, from an SQL statement that calls the registered hobby counter."""
     counter = register_item_count(spark)
-    parse_hobby_lines(read_table(spark, data_dir, "hobby_line")).createOrReplaceTempView("hobby_lists")
-    return spark.sql(f"SELECT name, count(*) AS lines, sum({counter}(hobbies)) AS hobby_total FROM hobby_lists GROUP BY name")
+    lists = parse_hobby_lines(read_table(spark, data_dir, "hobby_line"))
+    return spark.sql(f"SELECT name, count(*) AS lines, sum({counter}(hobbies)) AS hobby_total FROM {{lists}} GROUP BY name", lists=lists)
 
 
 def catalog_insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
