@@ -5,7 +5,8 @@ table is a catalog view over three tables that Spark writes with ordinary
 inserts:
 
 - ``rows``, partitioned by a hash of the key.  An upsert rewrites only the
-  partitions that hold one of its keys.
+  partitions that hold one of its keys; ``upsert_later``, meant for large
+  batches whose keys lie in all partitions, only appends.
 - ``changes``, to which an update appends the new values of existing keys.
   The view applies the latest change of each key; ``compact`` later merges
   them into the partitions concerned.
@@ -24,7 +25,8 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.keyed import check_keys
 from adlens.operators.lookup import broadcast_if_small, measured_size, one_row_per_key
-from adlens.session import checkpoint_root
+from adlens.session import checkpoint_root, shuffles_removed_at_once
 
 #: Uncompressed bytes that a partition is laid out for.
 PART_BYTES = 512 * 1024 * 1024
@@ -183,7 +185,7 @@ def insert_new(spark: SparkSession, name: str, batch: DataFrame, order: str) ->
 def _append_rows(spark: SparkSession, table: Stored, fresh: DataFrame) -> None:
     """Add rows with new keys; their bitmaps come first, so they never lack a stored key."""
     _bitmaps(fresh, table.key).write.insertInto(table.keys)
-    fresh.select(*spark.table(table.rows).columns).repartition(PART).write.insertInto(table.rows)
+    fresh.select(*spark.table(table.rows).columns).hint("rebalance", PART).write.insertInto(table.rows)
 
 
 def update_existing(spark: SparkSession, name: str, batch: DataFrame, order: str) -> None:
@@ -208,7 +210,23 @@ def _rewrite(spark: SparkSession, table: Stored, parts: list[int], change: Calla
 def upsert(spark: SparkSession, name: str, batch: DataFrame, order: str) -> None:
     """Add new keys and replace existing ones by the batch row with the largest ``order``; only their partitions are rewritten."""
     table = stored(spark, name)
-    _merge(spark, table, _one_per_key(batch, table, order, largest=True), lambda rivals, incoming: incoming)
+    checkpoint_root(spark)
+    new = _placed(_one_per_key(batch, table, order, largest=True), table.key, table.parts, _next_change(spark, table)).checkpoint()
+    on = [PART, *table.key]
+    keys = broadcast_if_small(new.select(*on))
+    _bitmaps(new, table.key).write.insertInto(table.keys)
+    _rewrite(spark, table, _parts_of(new), lambda current: current.join(keys, on, "left_anti").unionByName(new))
+
+
+@contextmanager
+def _staged(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows for the keyed table ``name``, computed once and held as compressed files until the block ends."""
+    own = f"{name}__{uuid.uuid4().hex[:10]}_incoming"
+    rows.write.saveAsTable(own)
+    try:
+        yield spark.table(own)
+    finally:
+        spark.sql(f"DROP TABLE {own}")
 
 
 def upsert_later(spark: SparkSession, name: str, batch: DataFrame, key: Sequence[str], order: dict[str, Column]) -> None:
@@ -216,35 +234,32 @@ def upsert_later(spark: SparkSession, name: str, batch: DataFrame, key: Sequence
 
     ``order`` names the expressions that rows are compared by, first to last, NULL smallest; remaining
     columns break ties, so neither repeating nor reordering batches changes the table.  The
-    table is created from the first batch.
+    table is created from the first batch.  Later ones are appended: new keys to the rows, later rows of
+    existing keys to the changes.  So a batch costs as much disk as its own rows, however large the table is.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in (*key, PART, CHANGE)]
-        ranked = rows.withColumns({f"__{c}": by for c, by in order.items()})
-        return one_row_per_key(ranked, key, [*(f"__{c}" for c in order), *rest, *({PART, CHANGE} & set(rows.columns))], largest=True).select(*rows.columns)
-
-    incoming = latest(batch.dropna(subset=list(key)))
-    if spark.catalog.tableExists(name):
-        _merge(spark, stored(spark, name), incoming, lambda rivals, new: latest(rivals.unionByName(new)))
-    else:
-        checkpoint_root(spark)
-        publish(spark, name, incoming.checkpoint(), key)
-
-
-def _merge(spark: SparkSession, table: Stored, incoming: DataFrame, winner: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the partitions of the incoming keys, each key with the row that ``winner`` picks from its old and new ones."""
-    checkpoint_root(spark)
-    new = _placed(incoming, table.key, table.parts, _next_change(spark, table)).checkpoint()
-    on = [PART, *table.key]
-    keys = broadcast_if_small(new.select(*on))
-    _bitmaps(new, table.key).write.insertInto(table.keys)
-
-    def change(current: DataFrame) -> DataFrame:
-        kept = current.join(keys, on, "left_anti")
-        return kept.unionByName(winner(current.join(keys, on, "left_semi").select(*new.columns), new))
-
-    _rewrite(spark, table, _parts_of(new), change)
+    key = list(key)
+    rest = [c for c in batch.columns if c not in key]
+    by = [f"__{c}" for c in order]
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(zip(by, order.values(), strict=True)))
+
+    incoming = one_row_per_key(ranked(batch.dropna(subset=key)), key, [*by, *rest], largest=True).select(*batch.columns)
+    with shuffles_removed_at_once(spark):
+        if not spark.catalog.tableExists(name):
+            with _staged(spark, name, incoming) as first:
+                publish(spark, name, first, key)
+            return
+        table = stored(spark, name)
+        with _staged(spark, name, _placed(incoming, key, table.parts, _next_change(spark, table))) as new:
+            on = [PART, *key]
+            held = broadcast_if_small(_held_keys(spark, table, new))
+            current = spark.sql(_merged(table)).join(held, on, "left_semi")
+            rank = F.struct(*by, *rest)
+            former = ranked(current).select(*on, rank.alias("__former"))
+            later = ranked(new.join(held, on, "left_semi")).join(former, on).where(rank > F.col("__former"))
+            later.select(*spark.table(table.changes).columns).write.insertInto(table.changes)
+            _append_rows(spark, table, new.join(held, on, "left_anti"))
 
 
 def compact(spark: SparkSession, name: str) -> None:

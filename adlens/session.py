@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +46,20 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     location = scratch_dir(spark, f"db_{tag}")
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+@contextmanager
+def shuffles_removed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the shuffle files of a query go when it ends, not when the driver next collects its garbage.
+
+    For jobs that run many queries over large rows, whose shuffles would otherwise add up on disk.
+    """
+    before = spark.conf.get(_CLEANUP_KEY, None)
+    spark.conf.set(_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_KEY)
+        else:
+            spark.conf.set(_CLEANUP_KEY, before)

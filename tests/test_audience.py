@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from adlens.operators.asof import latest_before
-from adlens.operators.keyed import upsert_later
+from adlens.operators.keyed_parts import upsert_later
 from adlens.operators.sessions import sessions
 from adlens.plans.audience import identity_groups
 from adlens.session import scratch_database

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -35,6 +36,16 @@ def files(spark, name) -> dict[int, set[str]]:
     return parts
 
 
+def _checkpoints(spark) -> str:
+    """The folder of this session's checkpoints."""
+    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+
+def tables_beside(spark, name) -> list[str]:
+    """Tables and views of the keyed table's database; the listing also has the session's temporary views, which lie in none."""
+    return [t.name for t in spark.catalog.listTables(name.split(".")[0]) if not t.isTemporary]
+
+
 def part_of(spark, name, word) -> int:
     return spark.table(keyed.stored(spark, name).rows).where(F.col("word") == word).first()[keyed.PART]
 
@@ -70,6 +81,21 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, name):
     assert content(spark, name)["w7"] == -7
 
 
+def test_later_rows_are_appended_without_rewriting_stored_ones(spark, name):
+    before, held = files(spark, name), content(spark, name)
+    kept = {f.name for f in os.scandir(_checkpoints(spark))}
+    batch = spark.createDataFrame([("w7", 999), ("w8", 1), ("none", 0), ("new", None), ("new", 5), (None, 1)], "word string, cnt int")
+    for added in (3, 0):  # applying the same batch again changes nothing
+        changes = spark.table(keyed.stored(spark, name).changes).count()
+        stored_rows = spark.table(keyed.stored(spark, name).rows).count()
+        keyed.upsert_later(spark, name, batch, ["word"], {"cnt": F.col("cnt")})
+        assert content(spark, name) == held | {"w7": 999, "none": 0, "new": 5}
+        table = keyed.stored(spark, name)
+        assert spark.table(table.changes).count() + spark.table(table.rows).count() == changes + stored_rows + added
+    assert all(before[part] <= now for part, now in files(spark, name).items() if part in before)
+    assert {f.name for f in os.scandir(_checkpoints(spark))} == kept and len(tables_beside(spark, name)) == 4
+
+
 def test_update_writes_no_unchanged_row(spark, name):
     before = files(spark, name)
     keyed.update_existing(spark, name, spark.createDataFrame([(1, "w7", -7), (2, "new", 1)], BATCH), "seq")
@@ -110,7 +136,7 @@ def test_a_failed_replacement_leaves_the_old_contents(spark, name, monkeypatch,
     assert content(spark, name) == {"a": 1} and spark.read.parquet(quarantine).count() == 3
     keyed.drop_former_versions(spark, name)
     assert content(spark, name) == {"a": 1}
-    assert len(spark.catalog.listTables(name.split(".")[0])) == 4  # the view and its three tables
+    assert len(tables_beside(spark, name)) == 4  # the view and its three tables
 
 
 def test_small_cases(spark):
