@@ -42,19 +42,22 @@ def one_row_per_key(
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
-def measured_size(df: DataFrame, *also: Column) -> tuple:
-    """(rows, bytes) of ``df``, and any further aggregates asked for, in one aggregation.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row of ``df``: the UTF-8 length of every text value plus a fixed width for every other value.
 
-    Bytes are the UTF-8 length of every text value plus a fixed width for
-    every other value, an upper estimate of what a broadcast ships for flat
-    rows.
+    This is an upper estimate of what a broadcast or shuffle ships for flat rows.
     """
     text = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
     other = len(df.columns) - len(text) + 1
-    row_bytes = F.lit(other * _FIXED_WIDTH_BYTES)
+    size = F.lit(other * _FIXED_WIDTH_BYTES)
     for c in text:
-        row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-    rows, size, *further = df.agg(F.count(F.lit(1)), F.sum(row_bytes), *also).first()
+        size = size + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    return size
+
+
+def measured_size(df: DataFrame, *also: Column) -> tuple:
+    """(rows, bytes) of ``df``, by ``row_bytes``, and any further aggregates asked for, in one aggregation."""
+    rows, size, *further = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df)), *also).first()
     return int(rows), int(size or 0), *further
 
 

@@ -14,13 +14,19 @@ the same place again.
 from __future__ import annotations
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.lookup import row_bytes
+
 #: An input is spread when its partitions would keep at most one core in this many busy.
 IDLE_SHARE = 4
 
+#: Uncompressed bytes of rows that one task gets when rows are dealt out for a write.
+TASK_BYTES = 256 * 1024 * 1024
+
 
 def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
     """``df`` spread over the default parallelism when it would leave most cores idle; else unchanged.
@@ -35,18 +41,19 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
     return df
 
 
-def deal_by_value(df: DataFrame, column: str) -> DataFrame:
+def deal_by_value(df: DataFrame, column: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """``df`` dealt so that each partition holds rows of one value of ``column`` only, for writes partitioned by it.
 
-    There are as many partitions as the scan of ``df`` has, which follow its bytes, and enough to keep all cores busy;
-    each value gets its share of them by its rows.  So a value gets a few files of full size, and one with a third of
-    all rows isn't written by one task.  ``column`` has few values, such as the days of a log.
+    Each value gets partitions by the measured bytes of its rows: about ``task_bytes`` go to each at most, and there are
+    enough to keep all cores busy.  The files of a scan don't tell these bytes, as repeated values take next to no space
+    in them.  So a task's share stays the same however large the input is, and a value with a third of all rows
+    isn't written by one task.  ``column`` has few values, such as the days of a log.
     """
-    rows = dict(df.groupBy(column).agg(F.count(F.lit(1))).collect())
-    total = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    parts = {value: max(1, round(total * n / sum(rows.values()))) for value, n in rows.items()}
-    if not parts:
+    sizes = dict(df.groupBy(column).agg(F.sum(row_bytes(df))).collect())
+    if not sizes:
         return df
+    share = min(task_bytes, sum(sizes.values()) / df.sparkSession.sparkContext.defaultParallelism)
+    parts = {value: max(1, ceil(size / task_bytes), round(size / share)) for value, size in sizes.items()}
     own, place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(None).cast("int")
     for first, (value, n) in zip(accumulate(parts.values(), initial=0), parts.items(), strict=False):
         place = F.when(F.col(column).eqNullSafe(value), first + F.pmod(own, F.lit(n)).cast("int")).otherwise(place)
