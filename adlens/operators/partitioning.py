@@ -41,15 +41,21 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
     return df
 
 
-def deal_by_value(df: DataFrame, column: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+def bytes_by_value(df: DataFrame, column: str) -> dict:
+    """Uncompressed bytes of the rows of each value of ``column``, which has few values."""
+    return dict(df.groupBy(column).agg(F.sum(row_bytes(df))).collect())
+
+
+def deal_by_value(df: DataFrame, column: str, task_bytes: int = TASK_BYTES, sizes: dict | None = None) -> DataFrame:
     """``df`` dealt so that each partition holds rows of one value of ``column`` only, for writes partitioned by it.
 
     Each value gets partitions by the measured bytes of its rows: about ``task_bytes`` go to each at most, and there are
     enough to keep all cores busy.  The files of a scan don't tell these bytes, as repeated values take next to no space
     in them.  So a task's share stays the same however large the input is, and a value with a third of all rows
-    isn't written by one task.  ``column`` has few values, such as the days of a log.
+    isn't written by one task.  ``column`` has few values, such as the days of a log.  ``sizes`` are their
+    ``bytes_by_value``, when the caller has measured them already.
     """
-    sizes = dict(df.groupBy(column).agg(F.sum(row_bytes(df))).collect())
+    sizes = bytes_by_value(df, column) if sizes is None else sizes
     if not sizes:
         return df
     share = min(task_bytes, sum(sizes.values()) / df.sparkSession.sparkContext.defaultParallelism)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adlens.operators.partitioning import deal_by_value
+from adlens.operators.partitioning import bytes_by_value, deal_by_value
 from adlens.operators.funnel import funnel_measures, funnel_report, rollup_funnel
 from adlens.plans.ad_reports import (
     APP_KEYS,
@@ -214,17 +214,19 @@ def load_all_days(
     raw_log: DataFrame,
     rule_lines: DataFrame,
     with_reports: bool = True,
-) -> None:
-    """Build the outputs of every landing day in the log with one write per table.
+) -> list[str]:
+    """Build the outputs of every landing day in the log with one write per table; returns these days in order.
 
     Every built date is registered in each table, even when a report has no
     rows for it, so listings show exactly the dates that were run.
     """
     # The log is dealt by day before the rules are looked up where it lies, so a day gets a few files of full size.
-    detail = log_etl(deal_by_value(raw_log, "dt"), rule_lines, spread=False).withColumn("batch_date", F.col("dt"))
+    sizes = bytes_by_value(raw_log, "dt")
+    days = sorted(day for day in sizes if day is not None)
+    detail = log_etl(deal_by_value(raw_log, "dt", sizes=sizes), rule_lines, spread=False).withColumn("batch_date", F.col("dt"))
     _overwrite_days(spark, f"{database}.ods", detail)
     if not with_reports:
-        return
+        return days
     checkpoint_root(spark)
     stored = spark.table(f"{database}.ods")
     built = {r["batch_date"] for r in stored_batches(spark, database, ["ods"]).collect()}
@@ -234,6 +236,7 @@ def load_all_days(
         for day in sorted(built - present):
             spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS PARTITION (batch_date = '{day}')")
     _overwrite_days(spark, f"{database}.{RUNS}", _row_counts_by_day(spark, database))
+    return days
 
 
 def _row_counts_by_day(spark: SparkSession, database: str) -> DataFrame:
@@ -291,10 +294,9 @@ def batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     database = scratch_database(spark, "batch_rerun")
     raw = read_table(spark, data_dir, "ad_log")
     rules = read_table(spark, data_dir, "ip_rule_line")
-    load_all_days(spark, database, raw, rules, with_reports=False)
-    first = raw.agg(F.min("dt")).first()[0]
-    if first is not None:
-        store_detail_day(spark, database, raw, rules, first)
+    days = load_all_days(spark, database, raw, rules, with_reports=False)
+    if days:
+        store_detail_day(spark, database, raw, rules, days[0])
     return (
         spark.table(f"{database}.ods")
         .groupBy("batch_date")
@@ -307,8 +309,8 @@ def batch_purge(spark: SparkSession, data_dir: str, batch_date: str | None = Non
     database = scratch_database(spark, "batch_purge")
     raw = read_table(spark, data_dir, "ad_log")
     rules = read_table(spark, data_dir, "ip_rule_line")
-    load_all_days(spark, database, raw, rules)
-    target = batch_date or raw.agg(F.min("dt")).first()[0]
+    days = load_all_days(spark, database, raw, rules)
+    target = batch_date or next(iter(days), None)
     if target is not None:
         purge_batch(spark, database, target)
     return stored_batches(spark, database)
