ods_upsert_by_ip: find the stored keys of a day once and merge only their rows

Symptom: ods_upsert_by_ip scanned the log twice a day, and each later day shuffled the whole stored table.
Evidence: One scan a day only set aside rows without an address; the keys that the table already had were computed anew for each write; stored rows were merged with their changes before the unneeded ones were dropped.
Fix: Rows without an address are gathered in one scan for all days, the known keys of a batch are stored once, and only rows and changes of these keys are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3362 -> 2810 s, shuffle 21.36 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 26.84 -> 19.24 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 12937 -> 10062 s, shuffle 137.53 -> 62.34 GB, spill 0.00 -> 0.00 GB, read 161.74 -> 115.79 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 3593 -> 2402 s, shuffle 21.34 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 26.81 -> 19.22 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -219,7 +219,7 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, order: str) -> None
 
 
 @contextmanager
-def _staged(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[DataFrame]:
     """Rows for the keyed table ``name``, computed once and held as compressed files until the block ends."""
     own = f"{name}__{uuid.uuid4().hex[:10]}_incoming"
     rows.write.saveAsTable(own)
@@ -247,19 +247,30 @@ def upsert_later(spark: SparkSession, name: str, batch: DataFrame, key: Sequence
     incoming = one_row_per_key(ranked(batch.dropna(subset=key)), key, [*by, *rest], largest=True).select(*batch.columns)
     with shuffles_removed_at_once(spark):
         if not spark.catalog.tableExists(name):
-            with _staged(spark, name, incoming) as first:
+            with staged(spark, name, incoming) as first:
                 publish(spark, name, first, key)
             return
         table = stored(spark, name)
-        with _staged(spark, name, _placed(incoming, key, table.parts, _next_change(spark, table))) as new:
+        with staged(spark, name, _placed(incoming, key, table.parts, _next_change(spark, table))) as new:
             on = [PART, *key]
-            held = broadcast_if_small(_held_keys(spark, table, new))
-            current = spark.sql(_merged(table)).join(held, on, "left_semi")
-            rank = F.struct(*by, *rest)
-            former = ranked(current).select(*on, rank.alias("__former"))
-            later = ranked(new.join(held, on, "left_semi")).join(former, on).where(rank > F.col("__former"))
-            later.select(*spark.table(table.changes).columns).write.insertInto(table.changes)
-            _append_rows(spark, table, new.join(held, on, "left_anti"))
+            with staged(spark, name, _held_keys(spark, table, new)) as keys:
+                held = broadcast_if_small(keys)
+                rank = F.struct(*by, *rest)
+                former = ranked(_current_rows(spark, table, held)).select(*on, rank.alias("__former"))
+                later = ranked(new.join(held, on, "left_semi")).join(former, on).where(rank > F.col("__former"))
+                later.select(*spark.table(table.changes).columns).write.insertInto(table.changes)
+                _append_rows(spark, table, new.join(held, on, "left_anti"))
+
+
+def _current_rows(spark: SparkSession, table: Stored, keys: DataFrame) -> DataFrame:
+    """The current rows of some keys; other rows and changes are left out before the two are merged, so they aren't shuffled."""
+    views = {side: f"known_{side}_{uuid.uuid4().hex[:10]}" for side in ("rows", "changes")}
+    for side, view in views.items():
+        spark.table(getattr(table, side)).join(keys, [PART, *table.key], "left_semi").createOrReplaceTempView(view)
+    current = spark.sql(_merged(table._replace(**views)))
+    for view in views.values():
+        spark.catalog.dropTempView(view)
+    return current
 
 
 def compact(spark: SparkSession, name: str) -> None:

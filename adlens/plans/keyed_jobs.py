@@ -120,10 +120,11 @@ def ods_upsert_by_ip(
     log = read_table(spark, data_dir, "ad_log")
     rules = read_table(spark, data_dir, "ip_rule_line")
     order = {"time": event_time(F.col("requestdate")), **{c: F.col(c) for c in ["dt", *ADDRESS_SURVIVOR_ORDER]}}
-    for (day,) in log.select("dt").distinct().orderBy("dt").collect():  # one row per landing day
-        raw = log.where(F.col("dt").eqNullSafe(day))
-        raw.where("ip IS NULL").write.mode("errorifexists").parquet(f"{quarantine}/{day}")
-        keyed_parts.upsert_later(spark, name, log_etl(raw.where("ip IS NOT NULL"), rules), ["ip"], order)
+    with keyed_parts.staged(spark, name, log.where("ip IS NULL")) as without_address:
+        for (day,) in log.select("dt").distinct().orderBy("dt").collect():  # one row per landing day
+            of_day = F.col("dt").eqNullSafe(day)
+            without_address.where(of_day).write.mode("errorifexists").parquet(f"{quarantine}/{day}")
+            keyed_parts.upsert_later(spark, name, log_etl(log.where(of_day & F.col("ip").isNotNull()), rules), ["ip"], order)
     return spark.table(name).select("ip", "dt", "requestdate", "sessionid", "provincename", "cityname", "isp")
 
 

@@ -96,6 +96,16 @@ def test_later_rows_are_appended_without_rewriting_stored_ones(spark, name):
     assert {f.name for f in os.scandir(_checkpoints(spark))} == kept and len(tables_beside(spark, name)) == 4
 
 
+def test_only_rows_of_known_keys_are_merged_with_their_changes(spark, name):
+    keyed.upsert_later(spark, name, spark.createDataFrame([("w7", 999), ("w8", 998)], "word string, cnt int"), ["word"], {"cnt": F.col("cnt")})
+    table = keyed.stored(spark, name)
+    known = spark.createDataFrame([(w, part_of(spark, name, w)) for w in ("w7", "w9")], f"word string, {keyed.PART} int")
+    current = keyed._current_rows(spark, table, F.broadcast(known))
+    assert {r.word: r.cnt for r in current.collect()} == {w: content(spark, name)[w] for w in ("w7", "w9")}
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftOuter") < plan.index("LeftSemi") and plan.count("LeftSemi") == 2
+
+
 def test_update_writes_no_unchanged_row(spark, name):
     before = files(spark, name)
     keyed.update_existing(spark, name, spark.createDataFrame([(1, "w7", -7), (2, "new", 1)], BATCH), "seq")
